@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
-from ..operators import catalog, master as M, menus, repair
+from ..operators import catalog, generate, master as M, menus, publish, repair, validate
 from ..sources.tables import read_table
 
 
@@ -114,3 +114,72 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
         ("repair_lengths", m1, m2),
         ("fill_missing_metas", m2, m3),
     ])
+
+
+# ---- model-assisted generation, validation and publishing ----
+
+def model_replies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "model_replies")
+
+
+def parse_replies(spark: SparkSession, root: str) -> DataFrame:
+    return generate.parse_replies(model_replies(spark, root))
+
+
+def title_prompts(spark: SparkSession, root: str, attempt: int = 1) -> DataFrame:
+    return generate.title_prompts(repaired_master(spark, root), attempt)
+
+
+def page_prompts(spark: SparkSession, root: str, retry: bool = False) -> DataFrame:
+    return generate.page_prompts(filled_master(spark, root), retry)
+
+
+def batch_generate_replies(spark: SparkSession, root: str, model_fn=None) -> DataFrame:
+    """Title prompts of both attempts sent to a model (a local stand-in unless one is given)."""
+    prompts = title_prompts(spark, root, 1).unionByName(title_prompts(spark, root, 2))
+    return generate.batch_generate(prompts, model_fn or generate.recorded_reply_model, max_rate_per_s=0)
+
+
+def ai_titled_master(spark: SparkSession, root: str) -> DataFrame:
+    return generate.resolve_ai_titles(repaired_master(spark, root), model_replies(spark, root))
+
+
+def category_paged_master(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
+    return generate.resolve_ai_pages(filled_master(spark, root), model_replies(spark, root), dry_run)
+
+
+def validated(spark: SparkSession, root: str) -> DataFrame:
+    return validate.validate(category_paged_master(spark, root))
+
+
+def validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return validate.validation_summary(validated(spark, root))
+
+
+def action_counts(spark: SparkSession, root: str) -> DataFrame:
+    return validate.action_counts(validated(spark, root))
+
+
+def review_sample(spark: SparkSession, root: str, n: int = 50, failed_only: bool = False) -> DataFrame:
+    return validate.review_sample(validated(spark, root), n, failed_only)
+
+
+def planned_writes(spark: SparkSession, root: str) -> DataFrame:
+    cms = read_table(spark, root, "cms_resources")
+    return publish.plan_writes(category_paged_master(spark, root), publish.cms_slugs(cms))
+
+
+def outbox(spark: SparkSession, root: str) -> DataFrame:
+    return publish.publish_outbox(planned_writes(spark, root), read_table(spark, root, "cms_resources"))
+
+
+def write_logs(spark: SparkSession, root: str) -> DataFrame:
+    return publish.write_logs(planned_writes(spark, root), outbox(spark, root))
+
+
+def recorded_write_results(spark: SparkSession, root: str, send_fn=None, live: bool = True) -> DataFrame:
+    """Master statuses after delivering the outbox (a sender that accepts everything unless given)."""
+    plan = planned_writes(spark, root)
+    box = publish.publish_outbox(plan, read_table(spark, root, "cms_resources"))
+    results = publish.deliver_outbox(box, send_fn or publish.accept_all_sender, live=live)
+    return publish.apply_write_results(category_paged_master(spark, root), plan, box, results, live)
