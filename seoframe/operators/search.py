@@ -186,7 +186,8 @@ def search_opportunities(by_page: DataFrame, profile: DataFrame) -> DataFrame:
     out = pages.select("page_url", "url_type", "clicks", "impressions", "ctr",
                        F.try_divide(F.col("clicks").cast("double"), F.nullif(total, F.lit(0))).alias("click_share"),
                        flag.alias("flag"))
-    return dense_rank_desc(out, "url_type", "clicks", "rank_in_type")
+    ranked = dense_rank_desc(out, "url_type", "clicks", "rank_in_type")
+    return ranked.select("page_url", "url_type", "clicks", "impressions", "ctr", "click_share", "flag", "rank_in_type")
 
 
 def expected_ctr_model(facts: DataFrame, train: tuple[str, str] = ("2026-01-01", "2026-05-31"),
