@@ -102,6 +102,7 @@ def sessions_from_events(sessioned: DataFrame, settings: Settings = DEFAULT) ->
         F.bool_or(F.col("event_name") == "purchase").alias("has_purchase"),
         F.bool_or(F.col("event_name") == "first_visit").alias("is_new"),
         F.bool_and(F.col("event_name") == "first_visit").alias("all_first_visit"),
+        F.sum(F.when(F.col("event_name") == "purchase", F.coalesce("revenue", F.lit(0)))).alias("revenue"),
     )
     duration = (_micros("session_end") - _micros("session_start")) / F.lit(1e6)
     return agg.select(
@@ -111,6 +112,7 @@ def sessions_from_events(sessioned: DataFrame, settings: Settings = DEFAULT) ->
         duration.alias("duration_s"), "has_purchase",
         ((duration > 10) | (F.col("n_page_views") >= 2) | F.col("has_purchase")).alias("engaged"),
         "is_new", segment(F.col("f.page_url"), settings).alias("segment"), "all_first_visit",
+        F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue"),
     )
 
 

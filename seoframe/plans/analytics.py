@@ -140,3 +140,65 @@ def write_daily_kpi_table(df: DataFrame, path: str) -> None:
     """Store the dashboard table partitioned by month."""
     (df.withColumn("month", F.date_format("day", "yyyy-MM")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+SEGMENT_CONTENT_SQL = """
+SELECT page_url, CASE WHEN contains(page_url, '/blog/') THEN 'Blog' ELSE 'Ecommerce' END AS segment
+FROM (SELECT page_url FROM web_events UNION SELECT page_url FROM search_stats) u
+WHERE page_url IS NOT NULL
+"""
+
+_SEARCH_FACTS_SQL = """
+WITH facts AS (
+  SELECT day, page_url, query, country, device, search_type,
+         arg_max(clicks, (exported_at, impressions, clicks, -position)) AS clicks,
+         arg_max(impressions, (exported_at, impressions, clicks, -position)) AS impressions,
+         arg_max(position, (exported_at, impressions, clicks, -position)) AS position,
+         max(exported_at) AS exported_at
+  FROM search_stats GROUP BY ALL
+)
+"""
+
+SEARCH_STATS_UPSERT_SQL = _SEARCH_FACTS_SQL + """
+SELECT day, page_url, query, country, device, search_type, clicks, impressions, position,
+       clicks::DOUBLE / NULLIF(impressions, 0) AS ctr, exported_at
+FROM facts
+"""
+
+
+def _search_by_sql(col: str) -> str:
+    return _SEARCH_FACTS_SQL + f"""
+SELECT {col}, sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions,
+       sum(clicks)::DOUBLE / NULLIF(sum(impressions), 0) AS ctr,
+       sum(position * impressions) / NULLIF(sum(impressions), 0) AS position
+FROM facts
+WHERE search_type = 'web' AND NOT contains(page_url, '/blog/')
+  AND day BETWEEN DATE '2026-06-01' AND DATE '2026-06-28'
+GROUP BY {col}
+ORDER BY position ASC NULLS LAST, {col} ASC NULLS LAST
+"""
+
+
+SEARCH_BY_PAGE_SQL = _search_by_sql("page_url")
+SEARCH_BY_QUERY_SQL = _search_by_sql("query")
+
+EXPECTED_CTR_MODEL_SQL = _SEARCH_FACTS_SQL + """
+, web AS (SELECT *, CASE WHEN position < 20 THEN floor(position)::INT ELSE 20 END AS bucket
+          FROM facts WHERE search_type = 'web'),
+b AS (SELECT bucket, sum(clicks)::DOUBLE / NULLIF(sum(impressions), 0) AS bucket_ctr
+      FROM web WHERE day BETWEEN DATE '2026-01-01' AND DATE '2026-05-31' GROUP BY bucket)
+SELECT page_url, sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions,
+       sum(impressions * coalesce(bucket_ctr, 0)) AS expected_clicks,
+       sum(clicks)::DOUBLE / NULLIF(sum(impressions * coalesce(bucket_ctr, 0)), 0) AS ratio
+FROM web LEFT JOIN b USING (bucket)
+WHERE day BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'
+GROUP BY page_url
+"""
+
+APPROX_TOP_QUERIES_SQL = _SEARCH_FACTS_SQL + """
+SELECT query, sum(clicks)::DOUBLE AS clicks_est
+FROM facts WHERE search_type = 'web' AND query IS NOT NULL
+GROUP BY query ORDER BY clicks_est DESC, query LIMIT 100
+"""

@@ -85,3 +85,46 @@ def approx_vitals_p75(spark: SparkSession, root: str) -> DataFrame:
 
 def asset_weight(spark: SparkSession, root: str) -> DataFrame:
     return V.asset_weight(read_table(spark, root, "page_assets"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+ASSET_WEIGHT_SQL = """
+WITH a AS (
+  SELECT *, CASE WHEN cache_control IS NULL OR contains(lower(cache_control), 'no-cache')
+                   OR contains(lower(cache_control), 'no-store')
+                   OR coalesce(TRY_CAST(regexp_extract(lower(cache_control), 'max-age\\s*=\\s*([0-9]+)', 1) AS DECIMAL(38,0)), 0) <= 0
+                 THEN bytes ELSE 0 END AS unc
+  FROM page_assets
+), t AS (
+  SELECT page_url, device, count(*)::BIGINT AS n_assets, sum(bytes)::BIGINT AS total_bytes,
+         sum(unc)::BIGINT AS uncached_bytes, coalesce(sum(saving_bytes), 0)::BIGINT AS saving_bytes,
+         coalesce(sum(saving_ms), 0)::BIGINT AS saving_ms,
+         list(asset_url ORDER BY bytes DESC, asset_url ASC)[1:3] AS top3
+  FROM a GROUP BY page_url, device
+)
+SELECT t.*, coalesce(EXISTS (SELECT 1 FROM t o WHERE o.page_url = t.page_url AND o.device <> t.device
+                            AND o.total_bytes = t.total_bytes), false) AS same_payload
+FROM t
+"""
+
+FIELD_VITALS_SQL = """
+WITH r AS (
+  SELECT device, metric, value, cume_dist() OVER (PARTITION BY device, metric ORDER BY value) AS cd,
+         count(*) OVER (PARTITION BY device, metric) AS n
+  FROM vitals
+  WHERE source = 'field' AND value IS NOT NULL
+    AND CAST(measured_at AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2026-06-03' AND DATE '2026-06-30'
+), p AS (
+  SELECT device, metric, max(n)::BIGINT AS n, min(value) FILTER (WHERE cd >= 0.75) AS p75 FROM r GROUP BY ALL
+), t(metric, good, poor) AS (VALUES ('LCP', 2500, 4000), ('INP', 200, 500), ('CLS', 0.1, 0.25),
+                                    ('FCP', 1800, 3000), ('TTFB', 800, 1800)),
+g AS (
+  SELECT p.*, CASE WHEN p75 <= good THEN 'good' WHEN p75 > poor THEN 'poor' ELSE 'needs_improvement' END AS rating
+  FROM p JOIN t USING (metric)
+)
+SELECT device, metric, n, p75, rating,
+       count(*) FILTER (WHERE metric IN ('LCP', 'INP', 'CLS') AND rating = 'good') OVER (PARTITION BY device) = 3
+         AS device_passed
+FROM g
+"""

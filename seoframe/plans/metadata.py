@@ -183,3 +183,44 @@ def recorded_write_results(spark: SparkSession, root: str, send_fn=None, live: b
     box = publish.publish_outbox(plan, read_table(spark, root, "cms_resources"))
     results = publish.deliver_outbox(box, send_fn or publish.accept_all_sender, live=live)
     return publish.apply_write_results(category_paged_master(spark, root), plan, box, results, live)
+
+
+def metadata_refresh(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The whole metadata job, from menus and crawl exports to an outbox of patched documents.
+
+    Every stage writes its result as a snapshot under ``work_dir`` (by default
+    a folder named after the input under the shared checkpoint folder) and a
+    rerun starts from the last committed snapshot, so a stopped run resumes
+    where it stopped and never calls a stage twice.  Model replies are read
+    from the recorded reply table.
+    """
+    import hashlib
+
+    from ..session import checkpoint_dir
+    from ..sources.tables import read_snapshot, write_snapshot
+
+    if work_dir is None:
+        tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+        work_dir = f"{checkpoint_dir(spark).rstrip('/')}/metadata_refresh/{tag}"
+    replies = model_replies(spark, root)
+    cms = read_table(spark, root, "cms_resources")
+
+    def stage(name, build):
+        base = f"{work_dir}/{name}"
+        done = read_snapshot(spark, base)
+        if done is not None:
+            return done
+        write_snapshot(build(), base)
+        return read_snapshot(spark, base)
+
+    lookup = stage("lookup", lambda: category_lookup(spark, root))
+    master = stage("master", lambda: M.build_master(read_table(spark, root, "crawl_exports"), lookup))
+    m = stage("backfilled", lambda: catalog.backfill_titles(master, catalog_names(spark, root)))
+    m = stage("repaired", lambda: repair.repair_lengths(m))
+    m = stage("ai_titled", lambda: generate.resolve_ai_titles(m, replies))
+    m = stage("filled", lambda: repair.fill_missing_metas(m))
+    m = stage("category_pages", lambda: generate.resolve_ai_pages(m, replies))
+    checked = stage("validated", lambda: validate.validate(m))
+    stage("review_sample", lambda: validate.review_sample(checked).coalesce(1))
+    plan = stage("plan", lambda: publish.plan_writes(m, publish.cms_slugs(cms)))
+    return stage("outbox", lambda: publish.publish_outbox(plan, cms))
