@@ -96,12 +96,21 @@ def label_title(label, url_type, lang, settings: Settings = DEFAULT) -> Column:
     return fit_title(base, lang, settings)
 
 
-def label_meta(label, url_type, lang, settings: Settings = DEFAULT) -> Column:
-    """prefix + label + infix, then the long or short suffix if it fits, else cut to the limit."""
+def label_base(page_label_col, lang, settings: Settings = DEFAULT) -> Column:
+    """prefix + label + infix; an unknown language takes the default language's template."""
     dflt = settings.default_lang
     prefix = _by_lang(lang, settings.meta_prefix, dict(settings.meta_prefix)[dflt])
     infix = _by_lang(lang, settings.meta_infix, dict(settings.meta_infix)[dflt])
-    base = F.concat(prefix, page_label(label, url_type, settings), infix)
+    return F.concat(prefix, _c(page_label_col), infix)
+
+
+def label_meta(label, url_type, lang, settings: Settings = DEFAULT) -> Column:
+    """prefix + label + infix, then the long or short suffix if it fits, else cut to the limit."""
+    return label_meta_from_base(label_base(page_label(label, url_type, settings), lang, settings), lang, settings)
+
+
+def label_meta_from_base(base, lang, settings: Settings = DEFAULT) -> Column:
+    base = _c(base)
     with_long = F.concat(base, long_suffix(lang, settings))
     with_short = F.concat(base, short_suffix(settings))
     m = settings.meta_max
@@ -134,6 +143,19 @@ def product_meta(name, lang, settings: Settings = DEFAULT) -> Column:
     )
 
 
+def product_meta_from_trims(name, t_long, t_short, lang, settings: Settings = DEFAULT) -> Column:
+    """The four-step product description from a name and its two precomputed trims."""
+    n, t_long, t_short = _c(name), _c(t_long), _c(t_short)
+    long_s = long_suffix(lang, settings)
+    whole = F.concat(n, long_s)
+    return (
+        F.when(F.length(whole) <= settings.meta_max, whole)
+        .when(F.coalesce(t_long != "", F.lit(False)), F.concat(t_long, long_s))
+        .when(F.coalesce(t_short != "", F.lit(False)), F.concat(t_short, short_suffix(settings)))
+        .otherwise(ellipsis_cut(n, settings))
+    )
+
+
 def extended_meta(meta, lang, settings: Settings = DEFAULT) -> Column:
     """Too-short description: meta + long suffix if it fits, else meta + short suffix, cut."""
     m = _c(meta)

@@ -192,13 +192,13 @@ def resolve_ai_pages(master: DataFrame, replies: DataFrame, dry_run: bool = Fals
         return master.select(*MASTER_COLUMNS)
     chosen = first_valid_attempt(parsed_with_time(replies, settings), "page")
     target = (F.col("url_type") == "category") & (F.col("category_label") != "")
-    targets = master.filter(target).join(chosen, "url", "left")
+    from .repair import stage_text_rules
+
+    targets = stage_text_rules(master.filter(target), settings).join(chosen, "url", "left")
     has = F.col("chosen").isNotNull()
     updated = targets.withColumns({
-        "new_title": F.when(has, F.col("chosen.title")).otherwise(
-            X.label_title("category_label", "url_type", "lang", settings)),
-        "new_meta": F.when(has, F.col("chosen.meta")).otherwise(
-            X.label_meta("category_label", "url_type", "lang", settings)),
+        "new_title": F.when(has, F.col("chosen.title")).otherwise(F.col("_label_title")),
+        "new_meta": F.when(has, F.col("chosen.meta")).otherwise(F.col("_label_meta")),
         "title_action": F.when(has, F.lit("ai_seo")).otherwise(F.lit("ai_seo_fallback")),
         "meta_action": F.when(has, F.lit("ai_seo")).otherwise(F.lit("ai_seo_fallback")),
     }).select(*MASTER_COLUMNS)

@@ -55,8 +55,41 @@ def product_metas(master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return rows.select("url", X.product_meta("_name", "lang", settings).alias("new_meta"))
 
 
+def stage_text_rules(df: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Adds every rule result as its own column, each built on already-staged columns.
+
+    Rules nest (fit around trim around strip, templates around labels); built
+    as one expression the same sub-expression would be copied into every
+    branch that uses it.  Staging each step as a column keeps every
+    expression once, and Catalyst keeps a column that is used several times
+    as one projection.
+    """
+    c = F.col
+    steps = [
+        {"_sb": X.strip_brand("title", settings),
+         "_xb": X.strip_brand(py_strip("title"), settings),
+         "_pl": X.page_label("category_label", "url_type", settings),
+         "_name": product_name(),
+         "_mt": X.trim_segments("meta_description", settings.meta_max)},
+        {"_tt": X.trim_segments(c("_sb"), settings.title_max),
+         "_lt_base": F.substring(c("_pl"), 1, settings.title_max),
+         "_lm_base": X.label_base(c("_pl"), "lang", settings),
+         "_pm_tl": X.trim_segments(c("_name"), settings.meta_max - max(len(v) for _, v in settings.long_suffix)),
+         "_pm_ts": X.trim_segments(c("_name"), settings.meta_max - len(settings.short_suffix))},
+        {"_trimmed": F.when(c("_tt").isNotNull(), X.fit_title(c("_tt"), "lang", settings)),
+         "_extended": X.fit_title(c("_xb"), "lang", settings),
+         "_label_title": X.fit_title(c("_lt_base"), "lang", settings),
+         "_label_meta": X.label_meta_from_base(c("_lm_base"), "lang", settings),
+         "_ext_meta": X.extended_meta("meta_description", "lang", settings),
+         "_product_meta": X.product_meta_from_trims(c("_name"), c("_pm_tl"), c("_pm_ts"), "lang", settings)},
+    ]
+    for step in steps:
+        df = df.withColumns(step)
+    return df
+
+
 def title_fix_columns(settings: Settings = DEFAULT):
-    """(new_title, title_action) for a row with a title issue, as two columns."""
+    """(new_title, title_action) for a row with a title issue, from staged rule columns."""
     is_product = F.col("url_type") == "product"
     too_long = X.has_issue("issue", "title_too_long")
     too_short = X.has_issue("issue", "title_too_short")
@@ -66,8 +99,8 @@ def title_fix_columns(settings: Settings = DEFAULT):
     new_title = (
         F.when(is_product & too_long, F.coalesce(trimmed, empty))
         .when(is_product & too_short & is_blank("title"), empty)
-        .when(is_product & too_short, X.extended_product_title("title", "lang", settings))
-        .when(labelled, X.label_title("category_label", "url_type", "lang", settings))
+        .when(is_product & too_short, F.col("_extended"))
+        .when(labelled, F.col("_label_title"))
         .otherwise(empty)
     )
     action = (
@@ -85,13 +118,13 @@ def meta_fix_columns(settings: Settings = DEFAULT):
     too_short = X.has_issue("issue", "meta_too_short")
     is_product = F.col("url_type") == "product"
     labelled = _is("url_type", "category", "geo") & (F.col("category_label") != "")
-    t = F.col("_meta_trim")
+    t = F.col("_mt")
     trimmed_ok = F.coalesce(t != "", F.lit(False))
     new_meta = (
         F.when(too_long & trimmed_ok, t)
         .when(too_long, X.ellipsis_cut("meta_description", settings))
-        .when(too_short & is_product, X.extended_meta("meta_description", "lang", settings))
-        .when(too_short & labelled, X.label_meta("category_label", "url_type", "lang", settings))
+        .when(too_short & is_product, F.col("_ext_meta"))
+        .when(too_short & labelled, F.col("_label_meta"))
         .otherwise(F.lit(""))
     )
     action = (
@@ -105,10 +138,7 @@ def meta_fix_columns(settings: Settings = DEFAULT):
 
 
 def _with_helpers(master: DataFrame, settings: Settings) -> DataFrame:
-    return master.withColumns({
-        "_trimmed": X.trimmed_product_title("title", "lang", settings),
-        "_meta_trim": X.trim_segments("meta_description", settings.meta_max),
-    })
+    return stage_text_rules(master, settings)
 
 
 def fix_titles(master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -150,8 +180,8 @@ def fill_missing_metas(master: DataFrame, settings: Settings = DEFAULT) -> DataF
     name = product_name()
     geo_ok = F.col("category_label") != ""
     generated = (
-        F.when((t == "product") & (name != ""), X.product_meta(name, "lang", settings))
-        .when((t == "geo") & geo_ok, X.label_meta("category_label", "url_type", "lang", settings))
+        F.when((t == "product") & (name != ""), F.col("_product_meta"))
+        .when((t == "geo") & geo_ok, F.col("_label_meta"))
     )
     action = (
         F.when(t == "category", F.lit(None))
@@ -159,7 +189,7 @@ def fill_missing_metas(master: DataFrame, settings: Settings = DEFAULT) -> DataF
         .when((t == "geo") & geo_ok, F.lit("generated"))
         .otherwise(F.lit("manual_review"))
     )
-    staged = master.withColumns({"_t": target, "_gen": generated, "_act": action})
+    staged = stage_text_rules(master, settings).withColumns({"_t": target, "_gen": generated, "_act": action})
     apply_action = F.col("_t") & F.col("_act").isNotNull()
     return staged.withColumns({
         "new_meta": F.when(apply_action & (F.col("_act") == "generated"), F.col("_gen")).otherwise(F.col("new_meta")),

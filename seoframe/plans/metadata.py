@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..operators import catalog, generate, master as M, menus, publish, repair, validate
+from ..session import checkpoint_dir
 from ..sources.tables import read_table
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialises a master stage in the shared checkpoint folder and cuts its lineage.
+
+    Each stage splits rows into targets and the rest and unions them back, so
+    without a cut the plan of a late stage would repeat every earlier stage
+    several times over.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def category_lookup(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """One menu label per (lang, url_norm), categories and places."""
     return menus.category_lookup(read_table(spark, root, "nav_menus"), settings)
@@ -41,7 +53,7 @@ def url_profile(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
 def master_table(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The master table built from the crawler exports and the menu lookup."""
     lookup = category_lookup(spark, root, settings)
-    return M.build_master(read_table(spark, root, "crawl_exports"), lookup, settings)
+    return _stage(M.build_master(read_table(spark, root, "crawl_exports"), lookup, settings))
 
 
 def url_type_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -65,15 +77,15 @@ def catalog_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfilled_master(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return catalog.backfill_titles(master_table(spark, root, settings), catalog_names(spark, root), settings)
+    return _stage(catalog.backfill_titles(master_table(spark, root, settings), catalog_names(spark, root), settings))
 
 
 def repaired_master(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return repair.repair_lengths(backfilled_master(spark, root, settings), settings)
+    return _stage(repair.repair_lengths(backfilled_master(spark, root, settings), settings))
 
 
 def filled_master(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return repair.fill_missing_metas(repaired_master(spark, root, settings), settings)
+    return _stage(repair.fill_missing_metas(repaired_master(spark, root, settings), settings))
 
 
 def trim_product_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -106,9 +118,9 @@ def fix_metas(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     m0 = master_table(spark, root)
-    m1 = catalog.backfill_titles(m0, catalog_names(spark, root))
-    m2 = repair.repair_lengths(m1)
-    m3 = repair.fill_missing_metas(m2)
+    m1 = _stage(catalog.backfill_titles(m0, catalog_names(spark, root)))
+    m2 = _stage(repair.repair_lengths(m1))
+    m3 = _stage(repair.fill_missing_metas(m2))
     return repair.stage_counts([
         ("backfill_product_titles", m0, m1),
         ("repair_lengths", m1, m2),
@@ -145,7 +157,7 @@ def ai_titled_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_paged_master(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
-    return generate.resolve_ai_pages(filled_master(spark, root), model_replies(spark, root), dry_run)
+    return _stage(generate.resolve_ai_pages(filled_master(spark, root), model_replies(spark, root), dry_run))
 
 
 def validated(spark: SparkSession, root: str) -> DataFrame:
