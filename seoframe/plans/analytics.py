@@ -36,6 +36,14 @@ def ecommerce_events(spark: SparkSession, root: str) -> DataFrame:
     return T.ecommerce_events(clean_events(spark, root))
 
 
+def sessions_and_events(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Sessions and the events of Ecommerce sessions, from one sessionization pass."""
+    sessioned = T.assign_sessions(clean_events(spark, root))
+    full = T.sessions_from_events(sessioned)
+    keys = full.filter(F.col("segment") == "Ecommerce").select("user_id", "session_start")
+    return full.select(*T.SESSION_COLUMNS), sessioned.join(keys, ["user_id", "session_start"], "left_semi")
+
+
 def segment_content(spark: SparkSession, root: str) -> DataFrame:
     urls = (read_table(spark, root, "web_events").select("page_url")
             .unionByName(read_table(spark, root, "search_stats").select("page_url"))
@@ -72,12 +80,13 @@ def bot_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def traffic_spikes(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
-    return T.traffic_spikes(sessions(spark, root), ecommerce_events(spark, root), k)
+    s, e = sessions_and_events(spark, root)
+    return T.traffic_spikes(s, e, k)
 
 
 def spike_profile(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
-    s = sessions(spark, root)
-    return T.spike_profile(s, T.traffic_spikes(s, ecommerce_events(spark, root), k))
+    s, e = sessions_and_events(spark, root)
+    return T.spike_profile(s, T.traffic_spikes(s, e, k))
 
 
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +136,8 @@ def approx_top_queries(spark: SparkSession, root: str, k: int = 100) -> DataFram
 
 def daily_kpi_table(spark: SparkSession, root: str) -> DataFrame:
     """Daily dashboard rows: traffic, engagement, e-commerce and web-search totals."""
-    traffic = T.daily_traffic(sessions(spark, root), ecommerce_events(spark, root), *DASHBOARD_SPAN)
+    s, e = sessions_and_events(spark, root)
+    traffic = T.daily_traffic(s, e, *DASHBOARD_SPAN)
     search = (S.web_rows(search_facts(spark, root)).groupBy("day")
               .agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")))
     out = traffic.join(search, "day", "left")
