@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import EXPORT_ISSUES
 
@@ -29,19 +28,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-# Crawler CSV exports: only these columns are read, all as text.
-EXPORT_CSV_SCHEMA = T.StructType([
-    T.StructField("Address", T.StringType()),
-    T.StructField("Title 1", T.StringType()),
-    T.StructField("Meta Description 1", T.StringType()),
-])
-
-
 def read_export_csvs(spark: SparkSession, folder: str) -> DataFrame:
     """Read the six crawler CSV exports of a folder into the ``crawl_exports`` shape.
 
-    Each export is read on its own (headers differ between exports), with a
-    fixed schema, quotes doubled inside values and newlines kept.  A missing
+    Each export is read on its own (headers differ between exports), every
+    column as text, quotes doubled inside values and newlines kept; only
+    ``Address``, ``Title 1`` and ``Meta Description 1`` are used, an absent one
+    giving ''.  A missing
     export is skipped.  ``line_no`` follows file order: a multi-line CSV file is
     read by one task, so the increasing id is in file order.
     """
@@ -50,18 +43,19 @@ def read_export_csvs(spark: SparkSession, folder: str) -> DataFrame:
         path = os.path.join(folder, f"{name}.csv")
         if not os.path.exists(path):
             continue
+        # every column is read as text (no inference); exports differ in their other columns
         raw = (
             spark.read.option("header", True).option("multiLine", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("enforceSchema", False)
-            .schema(EXPORT_CSV_SCHEMA).csv(path)
+            .option("inferSchema", False).csv(path)
         )
+        text = lambda c: F.coalesce(F.col(f"`{c}`"), F.lit("")) if c in raw.columns else F.lit("")
         frames.append(raw.select(
             F.col("Address").alias("address"),
             F.lit(name).alias("export_name"),
             (F.monotonically_increasing_id() + 1).alias("line_no"),
-            F.coalesce(F.col("Title 1"), F.lit("")).alias("title_1"),
-            F.coalesce(F.col("Meta Description 1"), F.lit("")).alias("meta_description_1"),
+            text("Title 1").alias("title_1"),
+            text("Meta Description 1").alias("meta_description_1"),
         ))
     if not frames:
         schema = "address string, export_name string, line_no long, title_1 string, meta_description_1 string"
