@@ -212,3 +212,152 @@ SELECT query, sum(clicks)::DOUBLE AS clicks_est
 FROM facts WHERE search_type = 'web' AND query IS NOT NULL
 GROUP BY query ORDER BY clicks_est DESC, query LIMIT 100
 """
+
+_SESSIONS_SQL = """
+WITH ev AS (
+  SELECT event_id, arg_min_null(user_id, received_at) AS user_id, arg_min_null(ts, received_at) AS ts,
+         min(received_at) AS first_received_at,
+         arg_min_null(event_name, received_at) AS event_name, arg_min_null(page_url, received_at) AS page_url,
+         arg_min_null(source, received_at) AS source, arg_min_null(medium, received_at) AS medium,
+         arg_min_null(device, received_at) AS device, arg_min_null(browser, received_at) AS browser,
+         arg_min_null(country, received_at) AS country, arg_min_null(city, received_at) AS city,
+         arg_min_null(item_id, received_at) AS item_id, arg_min_null(quantity, received_at) AS quantity,
+         arg_min_null(revenue, received_at) AS revenue
+  FROM web_events GROUP BY event_id
+), o AS (
+  SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS prev FROM ev
+), g AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS sid
+  FROM o
+), s0 AS (
+  SELECT user_id, sid, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS n_events,
+         count(*) FILTER (WHERE event_name = 'page_view')::BIGINT AS n_page_views,
+         arg_min_null(page_url, (ts, event_id)) AS landing_page, arg_min_null(source, (ts, event_id)) AS source,
+         arg_min_null(medium, (ts, event_id)) AS medium, arg_min_null(device, (ts, event_id)) AS device,
+         arg_min_null(browser, (ts, event_id)) AS browser, arg_min_null(country, (ts, event_id)) AS country,
+         arg_min_null(city, (ts, event_id)) AS city,
+         bool_or(event_name = 'purchase') AS has_purchase, bool_or(event_name = 'first_visit') AS is_new,
+         bool_and(event_name = 'first_visit') AS all_first_visit
+  FROM g GROUP BY user_id, sid
+), sessions AS (
+  SELECT *, (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS duration_s,
+         (epoch_us(session_end) - epoch_us(session_start)) / 1e6 > 10 OR n_page_views >= 2 OR has_purchase AS engaged,
+         CASE WHEN coalesce(contains(landing_page, '/blog/'), false) THEN 'Blog' ELSE 'Ecommerce' END AS segment,
+         (session_start AT TIME ZONE 'UTC')::DATE AS start_day
+  FROM s0
+), ecom_events AS (
+  SELECT g.*, (g.ts AT TIME ZONE 'UTC')::DATE AS day
+  FROM g JOIN sessions s ON g.user_id = s.user_id AND g.sid = s.sid WHERE s.segment = 'Ecommerce'
+)
+"""
+
+SESSIONIZE_SQL = _SESSIONS_SQL + """
+SELECT user_id, session_start, session_end, n_events, n_page_views, landing_page, source, medium, device,
+       browser, country, city, duration_s, has_purchase, engaged, is_new, segment
+FROM sessions
+"""
+
+BOT_SESSIONS_SQL = _SESSIONS_SQL + """
+SELECT user_id, session_start,
+       coalesce(source = '(direct)' AND device = 'desktop' AND browser = 'Chrome' AND duration_s < 1
+                AND all_first_visit, false) AS is_bot
+FROM sessions
+"""
+
+_PERIOD = "DATE '2026-06-03' AND DATE '2026-06-30'"
+
+AUDIENCE_KPIS_SQL = _SESSIONS_SQL + f"""
+, u AS (
+  SELECT user_id, count(*) FILTER (WHERE start_day BETWEEN {_PERIOD}) AS n, min(start_day) AS first_day
+  FROM sessions WHERE segment = 'Ecommerce' GROUP BY user_id
+)
+SELECT count(*) FILTER (WHERE n > 0)::BIGINT AS total_users,
+       count(*) FILTER (WHERE n > 0 AND first_day BETWEEN {_PERIOD})::BIGINT AS new_users,
+       coalesce(sum(n), 0)::BIGINT AS sessions,
+       coalesce(sum(n), 0)::DOUBLE / NULLIF(count(*) FILTER (WHERE n > 0), 0) AS sessions_per_user
+FROM u
+"""
+
+ENGAGEMENT_KPIS_SQL = _SESSIONS_SQL + f"""
+SELECT count(*)::BIGINT AS sessions, count(*) FILTER (WHERE engaged)::BIGINT AS engaged_sessions,
+       count(*) FILTER (WHERE engaged)::DOUBLE / NULLIF(count(*), 0) AS engagement_rate,
+       1 - count(*) FILTER (WHERE engaged)::DOUBLE / NULLIF(count(*), 0) AS bounce_rate,
+       sum(n_events)::DOUBLE / NULLIF(count(*), 0) AS events_per_session,
+       avg(duration_s) AS avg_duration_s
+FROM sessions WHERE segment = 'Ecommerce' AND start_day BETWEEN {_PERIOD}
+"""
+
+_ECOM_TOTALS = f"""
+, t AS (
+  SELECT coalesce(sum(coalesce(revenue, 0)) FILTER (WHERE event_name = 'purchase'), 0)::DECIMAL(18,2) AS revenue,
+         coalesce(sum(coalesce(quantity, 0)) FILTER (WHERE event_name = 'purchase'), 0)::BIGINT AS items_purchased,
+         count(*) FILTER (WHERE event_name = 'view_item')::BIGINT AS items_viewed,
+         count(*) FILTER (WHERE event_name = 'add_to_cart')::BIGINT AS items_added,
+         count(*) FILTER (WHERE event_name = 'begin_checkout')::BIGINT AS checkouts,
+         count(*) FILTER (WHERE event_name = 'purchase')::BIGINT AS purchases,
+         count(*) FILTER (WHERE event_name = 'remove_from_cart')::BIGINT AS removals
+  FROM ecom_events WHERE day BETWEEN {_PERIOD}
+)
+"""
+
+ECOMMERCE_KPIS_SQL = _SESSIONS_SQL + _ECOM_TOTALS + """
+SELECT revenue, items_purchased, items_viewed, items_added FROM t
+"""
+
+CONVERSION_RATIOS_SQL = _SESSIONS_SQL + _ECOM_TOTALS + """
+SELECT items_added::DOUBLE / NULLIF(items_viewed, 0) AS cart_per_view,
+       items_purchased::DOUBLE / NULLIF(items_added, 0) AS purchase_per_cart,
+       items_purchased::DOUBLE / NULLIF(items_viewed, 0) AS purchase_per_view
+FROM t
+"""
+
+EVENT_FUNNEL_SQL = _SESSIONS_SQL + _ECOM_TOTALS + """
+SELECT * FROM (
+  SELECT 0 AS step_no, 'remove_from_cart' AS event_name, removals AS n, removals::DOUBLE / NULLIF(items_added, 0) AS rate FROM t
+  UNION ALL SELECT 1, 'view_item', items_viewed, NULL::DOUBLE FROM t
+  UNION ALL SELECT 2, 'add_to_cart', items_added, items_added::DOUBLE / NULLIF(items_viewed, 0) FROM t
+  UNION ALL SELECT 3, 'begin_checkout', checkouts, checkouts::DOUBLE / NULLIF(items_added, 0) FROM t
+  UNION ALL SELECT 4, 'purchase', purchases, purchases::DOUBLE / NULLIF(checkouts, 0) FROM t
+)
+"""
+
+TRAFFIC_BREAKDOWN_SQL = _SESSIONS_SQL + f"""
+, p AS (SELECT * FROM sessions WHERE segment = 'Ecommerce' AND start_day BETWEEN {_PERIOD}),
+long AS (
+  SELECT 'device' AS dimension, device AS value, user_id, is_new FROM p
+  UNION ALL SELECT 'source', source, user_id, is_new FROM p
+  UNION ALL SELECT 'browser', browser, user_id, is_new FROM p
+  UNION ALL SELECT 'city', city, user_id, is_new FROM p
+  UNION ALL SELECT 'landing_page', landing_page, user_id, is_new FROM p
+)
+SELECT dimension, value, count(DISTINCT user_id) FILTER (WHERE is_new)::BIGINT AS new_users,
+       count(*)::BIGINT AS sessions
+FROM long GROUP BY dimension, value
+"""
+
+EVENT_DEDUP_LOAD_SQL = _SESSIONS_SQL + """
+SELECT event_id, user_id, ts, first_received_at, (ts AT TIME ZONE 'UTC')::DATE AS event_date, event_name, page_url,
+       source, medium, device, browser, country, city, item_id, quantity, revenue
+FROM ev
+"""
+
+PERIOD_COMPARISON_SQL = _SEARCH_FACTS_SQL + """
+, w AS (SELECT * FROM facts WHERE search_type = 'web' AND NOT contains(page_url, '/blog/')),
+a AS (
+  SELECT sum(clicks) FILTER (WHERE day BETWEEN DATE '2026-05-31' AND DATE '2026-06-27')::DOUBLE AS cc,
+         sum(impressions) FILTER (WHERE day BETWEEN DATE '2026-05-31' AND DATE '2026-06-27')::DOUBLE AS ic,
+         sum(position * impressions) FILTER (WHERE day BETWEEN DATE '2026-05-31' AND DATE '2026-06-27') AS pc,
+         sum(clicks) FILTER (WHERE day BETWEEN DATE '2026-05-03' AND DATE '2026-05-30')::DOUBLE AS cp,
+         sum(impressions) FILTER (WHERE day BETWEEN DATE '2026-05-03' AND DATE '2026-05-30')::DOUBLE AS ip,
+         sum(position * impressions) FILTER (WHERE day BETWEEN DATE '2026-05-03' AND DATE '2026-05-30') AS pp
+  FROM w
+), m AS (
+  SELECT 'clicks' AS metric, cc AS current, cp AS previous FROM a
+  UNION ALL SELECT 'impressions', ic, ip FROM a
+  UNION ALL SELECT 'ctr', cc / NULLIF(ic, 0), cp / NULLIF(ip, 0) FROM a
+  UNION ALL SELECT 'position', pc / NULLIF(ic, 0), pp / NULLIF(ip, 0) FROM a
+)
+SELECT metric, current, previous, current - previous AS change, (current - previous) / NULLIF(previous, 0) AS change_pct
+FROM m
+"""

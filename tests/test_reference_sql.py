@@ -17,6 +17,16 @@ CASES = [
     ("expected_ctr_model", analytics.expected_ctr_model, analytics.EXPECTED_CTR_MODEL_SQL, False),
     ("approx_top_queries", analytics.approx_top_queries, analytics.APPROX_TOP_QUERIES_SQL, True),
     ("asset_weight", audits.asset_weight, audits.ASSET_WEIGHT_SQL, False),
+    ("sessionize", analytics.sessions, analytics.SESSIONIZE_SQL, False),
+    ("bot_sessions", analytics.bot_sessions, analytics.BOT_SESSIONS_SQL, False),
+    ("audience_kpis", analytics.audience_kpis, analytics.AUDIENCE_KPIS_SQL, False),
+    ("engagement_kpis", analytics.engagement_kpis, analytics.ENGAGEMENT_KPIS_SQL, False),
+    ("ecommerce_kpis", analytics.ecommerce_kpis, analytics.ECOMMERCE_KPIS_SQL, False),
+    ("conversion_ratios", analytics.conversion_ratios, analytics.CONVERSION_RATIOS_SQL, False),
+    ("event_funnel", analytics.event_funnel, analytics.EVENT_FUNNEL_SQL, False),
+    ("traffic_breakdown", analytics.traffic_breakdown, analytics.TRAFFIC_BREAKDOWN_SQL, False),
+    ("event_dedup_load", analytics.clean_events, analytics.EVENT_DEDUP_LOAD_SQL, False),
+    ("period_comparison", analytics.period_comparison, analytics.PERIOD_COMPARISON_SQL, False),
     ("field_vitals", audits.field_vitals, audits.FIELD_VITALS_SQL, False),
 ]
 
