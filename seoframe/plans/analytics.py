@@ -361,3 +361,90 @@ a AS (
 SELECT metric, current, previous, current - previous AS change, (current - previous) / NULLIF(previous, 0) AS change_pct
 FROM m
 """
+
+
+def url_columns_sql(col: str) -> str:
+    """DuckDB select-list computing the URL profile columns of ``col`` (needs a ``_path`` first)."""
+    return f"""
+  CASE WHEN len(list_filter(string_split(_path, '/'), lambda x: x IN ('es', 'ca'))) > 0
+       THEN list_filter(string_split(_path, '/'), lambda x: x IN ('es', 'ca'))[1] ELSE 'es' END AS lang,
+  CASE WHEN contains(_path, '/geo/') THEN 'geo'
+       WHEN ends_with(_path, '.html') AND regexp_matches(_seg, '^[0-9]+-') THEN 'product'
+       WHEN regexp_matches(_seg, '^[0-9]+-') THEN 'category' ELSE 'cms' END AS url_type,
+  TRY_CAST(NULLIF(regexp_extract(_seg, '^([0-9]+)-', 1), '') AS BIGINT) AS leading_id,
+  TRY_CAST(NULLIF(regexp_extract(_path, '/content/([0-9]+)', 1), '') AS BIGINT) AS cms_id,
+  _seg AS slug,
+  regexp_replace(split_part(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'), '?', 1), '/+$', '') AS url_norm"""
+
+
+def url_path_sql(col: str) -> str:
+    return (f"regexp_replace(regexp_extract({col}, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)', 1), "
+            "'/+$', '')")
+
+
+DAILY_KPI_TABLE_SQL = _SESSIONS_SQL + """
+, facts AS (
+  SELECT day, page_url, search_type,
+         arg_max(clicks, (exported_at, impressions, clicks, -position)) AS clicks,
+         arg_max(impressions, (exported_at, impressions, clicks, -position)) AS impressions
+  FROM search_stats GROUP BY day, page_url, query, country, device, search_type
+), days AS (SELECT unnest(generate_series(DATE '2026-01-01', DATE '2026-06-30', INTERVAL 1 DAY))::DATE AS day),
+sd AS (
+  SELECT start_day AS day, count(*) AS sessions, count(DISTINCT user_id) AS users,
+         count(DISTINCT user_id) FILTER (WHERE is_new) AS new_users, count(*) FILTER (WHERE engaged) AS engaged_sessions
+  FROM sessions WHERE segment = 'Ecommerce' GROUP BY start_day
+), ed AS (
+  SELECT day, sum(coalesce(revenue, 0)) FILTER (WHERE event_name = 'purchase') AS revenue,
+         sum(coalesce(quantity, 0)) FILTER (WHERE event_name = 'purchase') AS items_purchased,
+         count(*) FILTER (WHERE event_name = 'view_item') AS items_viewed,
+         count(*) FILTER (WHERE event_name = 'add_to_cart') AS items_added
+  FROM ecom_events GROUP BY day
+), q AS (
+  SELECT day, sum(clicks) AS clicks, sum(impressions) AS impressions FROM facts
+  WHERE search_type = 'web' AND NOT contains(page_url, '/blog/') GROUP BY day
+)
+SELECT days.day, coalesce(sessions, 0)::BIGINT AS sessions, coalesce(users, 0)::BIGINT AS users,
+       coalesce(new_users, 0)::BIGINT AS new_users, coalesce(engaged_sessions, 0)::BIGINT AS engaged_sessions,
+       coalesce(revenue, 0)::DECIMAL(18,2) AS revenue, coalesce(items_purchased, 0)::BIGINT AS items_purchased,
+       coalesce(items_viewed, 0)::BIGINT AS items_viewed, coalesce(items_added, 0)::BIGINT AS items_added,
+       coalesce(clicks, 0)::BIGINT AS clicks, coalesce(impressions, 0)::BIGINT AS impressions
+FROM days LEFT JOIN sd USING (day) LEFT JOIN ed USING (day) LEFT JOIN q USING (day)
+"""
+
+TRAFFIC_SPIKES_SQL = _SESSIONS_SQL + """
+, e AS (SELECT * FROM sessions WHERE segment = 'Ecommerce'),
+days AS (SELECT unnest(generate_series((SELECT min(start_day) FROM e), (SELECT max(start_day) FROM e), INTERVAL 1 DAY))::DATE AS day),
+d AS (
+  SELECT days.day, coalesce(n, 0) AS new_users FROM days
+  LEFT JOIN (SELECT start_day AS day, count(DISTINCT user_id) FILTER (WHERE is_new) AS n FROM e GROUP BY 1) x USING (day)
+), spike AS (
+  SELECT day, new_users FROM d WHERE new_users > 3 * (SELECT quantile_cont(new_users, 0.5) FROM d)
+), runs AS (
+  SELECT day, new_users, day - (row_number() OVER (ORDER BY day))::INT AS grp FROM spike
+), r AS (
+  SELECT min(day) AS start_day, max(day) AS end_day, count(*)::INT AS n_days, sum(new_users)::BIGINT AS new_users
+  FROM runs GROUP BY grp
+)
+SELECT start_day, end_day, n_days, new_users,
+       coalesce((SELECT sum(coalesce(revenue, 0)) FROM ecom_events
+                 WHERE event_name = 'purchase' AND day BETWEEN start_day AND end_day), 0)::DECIMAL(18,2) AS revenue
+FROM r
+"""
+
+SEARCH_OPPORTUNITIES_SQL = _SEARCH_FACTS_SQL + f"""
+, bp AS (
+  SELECT page_url, sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions,
+         sum(clicks)::DOUBLE / NULLIF(sum(impressions), 0) AS ctr
+  FROM facts WHERE search_type = 'web' AND NOT contains(page_url, '/blog/')
+    AND day BETWEEN DATE '2026-06-01' AND DATE '2026-06-28'
+  GROUP BY page_url
+), p AS (SELECT *, {url_path_sql('page_url')} AS _path FROM bp),
+s AS (SELECT *, string_split(_path, '/')[-1] AS _seg FROM p),
+t AS (SELECT page_url, clicks, impressions, ctr, {url_columns_sql('page_url')} FROM s)
+SELECT page_url, url_type, clicks, impressions, ctr,
+       clicks::DOUBLE / NULLIF((SELECT sum(clicks) FROM bp), 0) AS click_share,
+       CASE WHEN impressions >= 100 AND ctr < 0.01 THEN 'low_ctr' WHEN clicks = 0 THEN 'invisible'
+            WHEN ctr >= 0.10 AND impressions < 20 THEN 'low_reach' END AS flag,
+       (rank() OVER (PARTITION BY url_type ORDER BY clicks DESC))::INT AS rank_in_type
+FROM t
+"""

@@ -128,3 +128,10 @@ SELECT device, metric, n, p75, rating,
          AS device_passed
 FROM g
 """
+
+CRAWL_PAGES_UPSERT_SQL = """
+SELECT page_url, max(fetched_at) AS fetched_at, arg_max(http_status, fetched_at) AS http_status,
+       arg_max(content_type, fetched_at) AS content_type, arg_max(html, fetched_at) AS html,
+       max(fetched_at) FILTER (WHERE http_status = 200) AS last_ok_at, count(*)::BIGINT AS n_fetches
+FROM crawl_pages GROUP BY page_url
+"""

@@ -15,6 +15,7 @@ from ..config import DEFAULT, Settings
 from ..operators import catalog, generate, master as M, menus, publish, repair, validate
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
+from .analytics import url_columns_sql, url_path_sql
 
 
 def _stage(df: DataFrame) -> DataFrame:
@@ -236,3 +237,16 @@ def metadata_refresh(spark: SparkSession, root: str, work_dir: str | None = None
     stage("review_sample", lambda: validate.review_sample(checked).coalesce(1))
     plan = stage("plan", lambda: publish.plan_writes(m, publish.cms_slugs(cms)))
     return stage("outbox", lambda: publish.publish_outbox(plan, cms))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+URL_PROFILE_SQL = f"""
+WITH u AS (
+  SELECT address AS url FROM crawl_exports UNION SELECT page_url FROM crawl_pages
+  UNION SELECT page_url FROM web_events UNION SELECT page_url FROM search_stats
+), p AS (SELECT url, {url_path_sql('url')} AS _path FROM u WHERE url IS NOT NULL),
+s AS (SELECT *, string_split(_path, '/')[-1] AS _seg FROM p)
+SELECT url, {url_columns_sql('url')} FROM s
+"""
+

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from seoframe.plans import analytics, audits
+from seoframe.plans import analytics, audits, metadata
 
 CASES = [
     ("segment_content", analytics.segment_content, analytics.SEGMENT_CONTENT_SQL, False),
@@ -27,6 +27,11 @@ CASES = [
     ("traffic_breakdown", analytics.traffic_breakdown, analytics.TRAFFIC_BREAKDOWN_SQL, False),
     ("event_dedup_load", analytics.clean_events, analytics.EVENT_DEDUP_LOAD_SQL, False),
     ("period_comparison", analytics.period_comparison, analytics.PERIOD_COMPARISON_SQL, False),
+    ("url_profile", metadata.url_profile, metadata.URL_PROFILE_SQL, False),
+    ("daily_kpi_table", analytics.daily_kpi_table, analytics.DAILY_KPI_TABLE_SQL, False),
+    ("traffic_spikes", analytics.traffic_spikes, analytics.TRAFFIC_SPIKES_SQL, False),
+    ("search_opportunities", analytics.search_opportunities, analytics.SEARCH_OPPORTUNITIES_SQL, False),
+    ("crawl_pages_upsert", audits.crawl_pages_current, audits.CRAWL_PAGES_UPSERT_SQL, False),
     ("field_vitals", audits.field_vitals, audits.FIELD_VITALS_SQL, False),
 ]
 
