@@ -448,3 +448,64 @@ SELECT page_url, url_type, clicks, impressions, ctr,
        (rank() OVER (PARTITION BY url_type ORDER BY clicks DESC))::INT AS rank_in_type
 FROM t
 """
+
+_FACTS_CTE = """
+, facts AS (
+  SELECT day, page_url, query, search_type,
+         arg_max(clicks, (exported_at, impressions, clicks, -position)) AS clicks,
+         arg_max(impressions, (exported_at, impressions, clicks, -position)) AS impressions,
+         arg_max(position, (exported_at, impressions, clicks, -position)) AS position
+  FROM search_stats GROUP BY day, page_url, query, country, device, search_type
+), w AS (SELECT * FROM facts WHERE search_type = 'web' AND NOT contains(page_url, '/blog/'))
+"""
+
+
+def _norm_sql(col: str) -> str:
+    return f"regexp_replace(split_part(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'), '?', 1), '/+$', '')"
+
+
+BASELINE_COMPARISON_SQL = "WITH x AS (SELECT 1)" + _FACTS_CTE + """
+, wl AS (
+  SELECT DISTINCT 'page_url' AS kind, page_url AS key_value FROM w
+  UNION SELECT DISTINCT 'query', query FROM w WHERE query IS NOT NULL
+), k AS (
+  SELECT 'page_url' AS kind, page_url AS key_value, day, clicks, impressions, position FROM w
+  UNION ALL SELECT 'query', query, day, clicks, impressions, position FROM w
+), a AS (
+  SELECT kind, key_value,
+    sum(clicks) FILTER (WHERE day BETWEEN DATE '2026-05-31' AND DATE '2026-06-27') AS c_cur,
+    sum(impressions) FILTER (WHERE day BETWEEN DATE '2026-05-31' AND DATE '2026-06-27') AS i_cur,
+    sum(position * impressions) FILTER (WHERE day BETWEEN DATE '2026-05-31' AND DATE '2026-06-27') AS p_cur,
+    sum(clicks) FILTER (WHERE day BETWEEN DATE '2026-03-01' AND DATE '2026-03-31') AS c_base,
+    sum(impressions) FILTER (WHERE day BETWEEN DATE '2026-03-01' AND DATE '2026-03-31') AS i_base,
+    sum(position * impressions) FILTER (WHERE day BETWEEN DATE '2026-03-01' AND DATE '2026-03-31') AS p_base
+  FROM k GROUP BY kind, key_value
+)
+SELECT kind, key_value,
+  coalesce(c_cur, 0)::BIGINT AS clicks_cur, coalesce(i_cur, 0)::BIGINT AS impressions_cur,
+  coalesce(c_cur, 0)::DOUBLE / NULLIF(coalesce(i_cur, 0), 0) AS ctr_cur, p_cur / NULLIF(coalesce(i_cur, 0), 0) AS position_cur,
+  coalesce(c_base, 0)::BIGINT AS clicks_base, coalesce(i_base, 0)::BIGINT AS impressions_base,
+  coalesce(c_base, 0)::DOUBLE / NULLIF(coalesce(i_base, 0), 0) AS ctr_base,
+  p_base / NULLIF(coalesce(i_base, 0), 0) AS position_base
+FROM wl LEFT JOIN a USING (kind, key_value)
+"""
+
+SPIKE_PROFILE_SQL = TRAFFIC_SPIKES_SQL[:TRAFFIC_SPIKES_SQL.index("SELECT start_day, end_day, n_days")] + """
+, inside AS (SELECT DISTINCT day FROM spike),
+m AS (SELECT e.*, start_day IN (SELECT day FROM inside) AS is_in FROM e),
+long AS (
+  SELECT 'landing_page' AS dimension, landing_page AS value, is_in FROM m
+  UNION ALL SELECT 'source', source, is_in FROM m
+  UNION ALL SELECT 'device', device, is_in FROM m
+  UNION ALL SELECT 'browser', browser, is_in FROM m
+  UNION ALL SELECT 'country', country, is_in FROM m
+  UNION ALL SELECT 'city', city, is_in FROM m
+), c AS (
+  SELECT dimension, value, count(*) FILTER (WHERE is_in) AS n_in, count(*) FILTER (WHERE NOT is_in) AS n_out
+  FROM long GROUP BY dimension, value
+)
+SELECT dimension, value,
+       n_in::DOUBLE / NULLIF(sum(n_in) OVER (PARTITION BY dimension), 0) AS share_in,
+       n_out::DOUBLE / NULLIF(sum(n_out) OVER (PARTITION BY dimension), 0) AS share_out
+FROM c
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import markup as K, reports as R, search as S, vitals as V
 from ..sources.tables import read_table
 from . import analytics as A, audits as U, metadata as M
+from .analytics import _FACTS_CTE, _SESSIONS_SQL, _norm_sql
 
 
 def landing_page_report(spark: SparkSession, root: str, start: str = "2026-06-01", end: str = "2026-06-28") -> DataFrame:
@@ -75,3 +76,27 @@ def prioritise_findings(spark: SparkSession, root: str, rules: DataFrame | None
     if rules is None:
         rules = spark.createDataFrame(list(R.DEFAULT_RULES), "rule string, priority int, effort string")
     return R.prioritise_findings(audit_findings(spark, root), rules)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+LANDING_PAGE_REPORT_SQL = _SESSIONS_SQL + _FACTS_CTE + f"""
+, rev AS (
+  SELECT user_id, sid, sum(coalesce(revenue, 0)) FILTER (WHERE event_name = 'purchase') AS revenue
+  FROM g GROUP BY user_id, sid
+), ls AS (
+  SELECT {_norm_sql('landing_page')} AS url_norm, count(*) AS sessions,
+         count(*) FILTER (WHERE engaged) AS engaged_sessions, sum(coalesce(rev.revenue, 0)) AS revenue
+  FROM sessions s LEFT JOIN rev USING (user_id, sid)
+  WHERE segment = 'Ecommerce' AND landing_page IS NOT NULL
+    AND start_day BETWEEN DATE '2026-06-01' AND DATE '2026-06-28'
+  GROUP BY 1
+), q AS (
+  SELECT {_norm_sql('page_url')} AS url_norm, sum(clicks) AS clicks, sum(impressions) AS impressions
+  FROM w WHERE day BETWEEN DATE '2026-06-01' AND DATE '2026-06-28' GROUP BY 1
+)
+SELECT url_norm, coalesce(sessions, 0)::BIGINT AS sessions, coalesce(engaged_sessions, 0)::BIGINT AS engaged_sessions,
+       coalesce(revenue, 0)::DECIMAL(18,2) AS revenue, coalesce(clicks, 0)::BIGINT AS clicks,
+       coalesce(impressions, 0)::BIGINT AS impressions
+FROM ls FULL JOIN q USING (url_norm)
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from seoframe.plans import analytics, audits, metadata
+from seoframe.plans import analytics, audits, metadata, reports
 
 CASES = [
     ("segment_content", analytics.segment_content, analytics.SEGMENT_CONTENT_SQL, False),
@@ -32,6 +32,9 @@ CASES = [
     ("traffic_spikes", analytics.traffic_spikes, analytics.TRAFFIC_SPIKES_SQL, False),
     ("search_opportunities", analytics.search_opportunities, analytics.SEARCH_OPPORTUNITIES_SQL, False),
     ("crawl_pages_upsert", audits.crawl_pages_current, audits.CRAWL_PAGES_UPSERT_SQL, False),
+    ("landing_page_report", reports.landing_page_report, reports.LANDING_PAGE_REPORT_SQL, False),
+    ("baseline_comparison", analytics.baseline_comparison, analytics.BASELINE_COMPARISON_SQL, False),
+    ("spike_profile", analytics.spike_profile, analytics.SPIKE_PROFILE_SQL, False),
     ("field_vitals", audits.field_vitals, audits.FIELD_VITALS_SQL, False),
 ]
 
