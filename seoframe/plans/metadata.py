@@ -250,3 +250,90 @@ s AS (SELECT *, string_split(_path, '/')[-1] AS _seg FROM p)
 SELECT url, {url_columns_sql('url')} FROM s
 """
 
+
+
+def _master_sql() -> str:
+    """DuckDB CTEs ``x`` (tagged export lines) and ``mt`` (master rows without menu labels)."""
+    from ..config import EXPORT_ISSUES
+
+    rank = " ".join(f"WHEN '{n}' THEN {i}" for i, (n, _) in enumerate(EXPORT_ISSUES, 1))
+    code = " ".join(f"WHEN '{n}' THEN '{c}'" for n, c in EXPORT_ISSUES)
+    blank = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g') = ''"
+    return f"""
+WITH x AS (
+  SELECT address AS url, CASE export_name {rank} END AS rk, CASE export_name {code} END AS code, line_no,
+         coalesce(title_1, '') AS title, coalesce(meta_description_1, '') AS meta
+  FROM crawl_exports WHERE address IS NOT NULL AND CASE export_name {code} END IS NOT NULL
+), m AS (
+  SELECT url, array_to_string(list_sort(list_distinct(list(code))), ',') AS issue,
+         coalesce(arg_min(title, (rk, line_no)) FILTER (WHERE NOT {blank.format('title')}), '') AS title,
+         coalesce(arg_min(meta, (rk, line_no)) FILTER (WHERE NOT {blank.format('meta')}), '') AS meta_description
+  FROM x GROUP BY url
+), p AS (SELECT *, {url_path_sql('url')} AS _path FROM m),
+s AS (SELECT *, string_split(_path, '/')[-1] AS _seg FROM p),
+mt AS (SELECT url, issue, title, meta_description, {url_columns_sql('url')} FROM s)
+"""
+
+
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+def _strip_brand_sql(col: str, settings: Settings = DEFAULT) -> str:
+    cases = " ".join(
+        f"WHEN ends_with({col}, {_sql_text(s)}) THEN left({col}, length({col}) - {len(s)})"
+        for s in [v for _, v in settings.long_suffix] + [settings.short_suffix])
+    return f"CASE {cases} ELSE {col} END"
+
+
+def _long_sql(settings: Settings = DEFAULT) -> str:
+    cases = " ".join(f"WHEN {_sql_text(c)} THEN {_sql_text(v)}" for c, v in settings.long_suffix)
+    return f"CASE lang {cases} ELSE {_sql_text(settings.short_suffix)} END"
+
+
+def _trim_sql(col: str, limit: int) -> str:
+    segs = f"string_split({col}, ' - ')"
+    k = (f"list_max(list_filter(range(1, len({segs}) + 1), "
+         f"lambda k: length(array_to_string({segs}[1:k], ' - ')) <= {limit}))")
+    return (f"CASE WHEN length({col}) <= {limit} THEN {col} "
+            f"WHEN {k} IS NULL THEN NULL ELSE array_to_string({segs}[1:{k}], ' - ') END")
+
+
+def _fit_sql(col: str, settings: Settings = DEFAULT) -> str:
+    s = _sql_text(settings.short_suffix)
+    return (f"CASE WHEN length({col} || {s}) BETWEEN {settings.title_min} AND {settings.title_max} THEN {col} || {s} "
+            f"WHEN length({col} || {s}) < {settings.title_min} THEN left({col} || {_long_sql(settings)}, {settings.title_max}) "
+            f"ELSE {col} END")
+
+
+URL_TYPE_COUNTS_SQL = _master_sql() + """
+SELECT url_type, count(*)::BIGINT AS n FROM mt GROUP BY url_type ORDER BY n DESC, url_type
+"""
+
+ISSUE_COUNTS_SQL = _master_sql() + """
+SELECT code AS issue, count(DISTINCT url)::BIGINT AS n FROM x GROUP BY code ORDER BY issue
+"""
+
+TRIM_PRODUCT_TITLES_SQL = _master_sql() + f"""
+, a AS (SELECT url, lang, {_strip_brand_sql('title')} AS sb FROM mt
+        WHERE url_type = 'product' AND list_contains(string_split(issue, ','), 'title_too_long')),
+b AS (SELECT url, lang, {_trim_sql('sb', DEFAULT.title_max)} AS tr FROM a)
+SELECT url, CASE WHEN tr IS NULL THEN NULL ELSE {_fit_sql('tr')} END AS new_title FROM b
+"""
+
+EXTEND_PRODUCT_TITLES_SQL = _master_sql() + f"""
+, a AS (SELECT url, lang, {_strip_brand_sql("regexp_replace(title, '^\\s+|\\s+$', '', 'g')")} AS sb FROM mt
+        WHERE url_type = 'product' AND list_contains(string_split(issue, ','), 'title_too_short')
+          AND regexp_replace(title, '^\\s+|\\s+$', '', 'g') <> '')
+SELECT url, {_fit_sql('sb')} AS new_title FROM a
+"""
+
+PRODUCT_METAS_SQL = _master_sql() + f"""
+, a AS (SELECT url, lang, title AS name, {_long_sql()} AS lsuf FROM mt WHERE url_type = 'product' AND title <> ''),
+b AS (SELECT *, {_trim_sql('name', DEFAULT.meta_max - max(len(v) for _, v in DEFAULT.long_suffix))} AS tl, {_trim_sql('name', DEFAULT.meta_max - len(DEFAULT.short_suffix))} AS ts FROM a)
+SELECT url, CASE WHEN length(name || lsuf) <= {DEFAULT.meta_max} THEN name || lsuf
+                 WHEN coalesce(tl <> '', false) THEN tl || lsuf
+                 WHEN coalesce(ts <> '', false) THEN ts || {_sql_text(DEFAULT.short_suffix)}
+                 ELSE left(name, {DEFAULT.meta_max - 3}) || '...' END AS new_meta
+FROM b
+"""

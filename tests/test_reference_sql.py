@@ -35,6 +35,11 @@ CASES = [
     ("landing_page_report", reports.landing_page_report, reports.LANDING_PAGE_REPORT_SQL, False),
     ("baseline_comparison", analytics.baseline_comparison, analytics.BASELINE_COMPARISON_SQL, False),
     ("spike_profile", analytics.spike_profile, analytics.SPIKE_PROFILE_SQL, False),
+    ("url_type_counts", metadata.url_type_counts, metadata.URL_TYPE_COUNTS_SQL, True),
+    ("issue_counts", metadata.issue_counts, metadata.ISSUE_COUNTS_SQL, True),
+    ("trim_product_titles", metadata.trim_product_titles, metadata.TRIM_PRODUCT_TITLES_SQL, False),
+    ("extend_product_titles", metadata.extend_product_titles, metadata.EXTEND_PRODUCT_TITLES_SQL, False),
+    ("product_metas", metadata.product_metas, metadata.PRODUCT_METAS_SQL, False),
     ("field_vitals", audits.field_vitals, audits.FIELD_VITALS_SQL, False),
 ]
 
