@@ -214,3 +214,44 @@ def stream_search_upsert(spark: SparkSession, root: str) -> DataFrame:
     d = _run_dir(spark, "search")
     path = run_search_stream(spark, table_stream(spark, root, "search_stats"), f"{d}/facts", f"{d}/checkpoint")
     return spark.read.parquet(path).select(*S.FACT_COLUMNS)
+
+
+# ---- reference SQL (DuckDB): the final tables equal the batch jobs over kept events ----
+
+def _kept(sql: str) -> str:
+    kept = f"FROM web_events WHERE epoch_us(received_at) - epoch_us(ts) <= {MAX_LATENESS_DAYS * 86_400 * 1_000_000} GROUP BY event_id"
+    return sql.replace("FROM web_events GROUP BY event_id", kept, 1)
+
+
+def _reference_sql():
+    from ..plans import analytics as A
+
+    dedup = _kept(A.EVENT_DEDUP_LOAD_SQL)
+    sessions = _kept(A.SESSIONIZE_SQL)
+    daily = ("SELECT day, sessions, users, new_users, engaged_sessions, revenue, items_purchased, items_viewed, "
+             "items_added FROM (" + _kept(A.DAILY_KPI_TABLE_SQL) + ") t")
+    names = ", ".join(f"'{n}'" for n in FUNNEL_NAMES)
+    funnel = _kept(A._SESSIONS_SQL) + f"""
+SELECT (ts AT TIME ZONE 'UTC')::DATE AS event_date, event_name, count(*)::BIGINT AS n
+FROM ev WHERE event_name IN ({names}) AND NOT coalesce(contains(page_url, '/blog/'), false)
+GROUP BY 1, 2
+"""
+    alerts = _kept(A._SESSIONS_SQL) + """
+, fv AS (SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour_start, user_id FROM ev WHERE event_name = 'first_visit'),
+hours AS (SELECT unnest(generate_series((SELECT min(hour_start) FROM fv), (SELECT max(hour_start) FROM fv), INTERVAL 1 HOUR)) AS hour_start),
+h AS (
+  SELECT hours.hour_start, coalesce(n, 0) AS new_users FROM hours
+  LEFT JOIN (SELECT hour_start, count(DISTINCT user_id) AS n FROM fv GROUP BY 1) c USING (hour_start)
+), b AS (
+  SELECT *, quantile_cont(new_users, 0.5) OVER (ORDER BY hour_start ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING) AS baseline
+  FROM h
+)
+SELECT hour_start AT TIME ZONE 'UTC' AS hour_start, new_users::BIGINT AS new_users, baseline,
+       coalesce(new_users >= 20 AND new_users > 5 * baseline, false) AS alert
+FROM b WHERE new_users > 0
+"""
+    return dedup, sessions, daily, funnel, alerts, A.SEARCH_STATS_UPSERT_SQL
+
+
+(STREAM_EVENT_DEDUP_SQL, STREAM_SESSIONS_SQL, STREAM_DAILY_KPIS_SQL, STREAM_FUNNEL_COUNTS_SQL,
+ STREAM_SPIKE_ALERTS_SQL, STREAM_SEARCH_UPSERT_SQL) = _reference_sql()

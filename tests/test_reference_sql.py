@@ -93,3 +93,17 @@ def test_matches_reference_sql(spark, data_dir, name, fn, sql, ordered, folder):
     elif ordered:
         assert got == want
     assert sorted(got, key=_key) == sorted(want, key=_key)
+
+
+def test_streaming_jobs_match_reference_sql(spark, data_dir):
+    from seoframe.streaming import jobs
+
+    root = os.path.join(data_dir, "odd")
+    for fn, sql in [(jobs.stream_funnel_counts, jobs.STREAM_FUNNEL_COUNTS_SQL),
+                    (jobs.stream_spike_alerts, jobs.STREAM_SPIKE_ALERTS_SQL),
+                    (jobs.stream_sessions, jobs.STREAM_SESSIONS_SQL)]:
+        df = fn(spark, root)
+        got = sorted([tuple(_norm(v) for v in r) for r in df.collect()], key=_key)
+        cols, want = _duck(root, sql)
+        assert list(df.columns) == cols
+        assert got == sorted([tuple(_norm(v) for v in r) for r in want], key=_key)
