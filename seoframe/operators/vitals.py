@@ -26,6 +26,7 @@ FIELD_THRESHOLDS = {
 LAB_THRESHOLDS = dict(FIELD_THRESHOLDS, TBT=(200.0, 600.0), SI=(3400.0, 5800.0))
 SCORE_LIMITS = (90.0, 50.0)
 CORE_METRICS = ("LCP", "INP", "CLS")
+TOP_SALT = 16
 
 
 def exact_percentile(df: DataFrame, keys: list[str], value: str, q: float, name: str) -> DataFrame:
@@ -95,10 +96,15 @@ def asset_weight(assets: DataFrame) -> DataFrame:
     cached = (~cc.contains("no-cache") & ~cc.contains("no-store")
               & F.coalesce(max_age.try_cast("decimal(38,0)") > 0, F.lit(False)))
     uncached = F.col("cache_control").isNull() | ~F.coalesce(cached, F.lit(False))
-    # a page's own asset list: bounded per page, ranked inside (page, device)
-    w = Window.partitionBy("page_url", "device").orderBy(F.desc("bytes"), F.asc("asset_url"))
-    top = (assets.select("page_url", "device", "asset_url", "bytes")
-           .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 3)
+    # exact top 3 in two steps: within 16 hash sub-groups of each (page, device), then over
+    # the at most 48 survivors, so a page with a huge asset list is spread over many tasks
+    order = [F.desc("bytes"), F.asc("asset_url")]
+    salted = assets.select("page_url", "device", "asset_url", "bytes",
+                           F.pmod(F.xxhash64("asset_url"), F.lit(TOP_SALT)).alias("_s"))
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy("page_url", "device", "_s").orderBy(*order)))
+    survivors = first.filter(F.col("_r") <= 3).drop("_r", "_s")
+    w = Window.partitionBy("page_url", "device").orderBy(*order)
+    top = (survivors.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 3)
            .groupBy("page_url", "device")
            .agg(F.sort_array(F.collect_list(F.struct("_r", "asset_url"))).alias("_t"))
            .select("page_url", "device", F.transform("_t", lambda x: x["asset_url"]).alias("top3")))
