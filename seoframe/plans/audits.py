@@ -135,3 +135,80 @@ SELECT page_url, max(fetched_at) AS fetched_at, arg_max(http_status, fetched_at)
        max(fetched_at) FILTER (WHERE http_status = 200) AS last_ok_at, count(*)::BIGINT AS n_fetches
 FROM crawl_pages GROUP BY page_url
 """
+
+
+def _attr_sql(tag: str, name: str) -> str:
+    """DuckDB: an attribute's value in a tag's text, or NULL when the attribute is absent."""
+    pat = f"(?is)\\s{name}\\s*=\\s*(?:\"([^\"]*)\"|'([^']*)'|([^\\s>\"']+))".replace("'", "''")
+    return (f"CASE WHEN regexp_matches({tag}, '(?is)\\s{name}\\s*=') THEN "
+            f"regexp_extract({tag}, '{pat}', 1) || regexp_extract({tag}, '{pat}', 2) || "
+            f"regexp_extract({tag}, '{pat}', 3) END")
+
+
+def _has_attr_sql(tag: str, name: str) -> str:
+    return f"regexp_matches({tag}, '(?is)\\s{name}(\\s*=|[\\s/>]|$)')"
+
+
+_CURRENT_PAGES_SQL = """
+WITH cur AS (
+  SELECT page_url, arg_max(html, fetched_at) AS html, arg_max(http_status, fetched_at) AS http_status
+  FROM crawl_pages GROUP BY page_url
+), pages AS (SELECT page_url, html FROM cur WHERE http_status = 200 AND html IS NOT NULL)
+"""
+
+HEAD_RESOURCES_SQL = _CURRENT_PAGES_SQL + f"""
+, h AS (
+  SELECT page_url, regexp_replace(
+           regexp_extract(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)^(.*?)(?:</head\\s*>|<body\\b|$)', 1),
+           '(?is)(<script\\b[^>]*>).*?(</script\\s*>)', '\\1\\2', 'g') AS head
+  FROM pages
+), t AS (
+  SELECT page_url, regexp_extract_all(head, '(?is)<link\\b[^>]*>') AS links,
+         regexp_extract_all(head, '(?is)<script\\b[^>]*>') AS scripts FROM h
+), c AS (
+  SELECT page_url, scripts,
+         list_filter(links, lambda l: coalesce(lower(regexp_replace({_attr_sql('l', 'rel')}, '^\\s+|\\s+$', '', 'g')) = 'stylesheet', false)) AS css,
+         list_filter(scripts, lambda s: {_attr_sql('s', 'src')} IS NOT NULL AND NOT {_has_attr_sql('s', 'async')}
+                                   AND NOT {_has_attr_sql('s', 'defer')}) AS js,
+         list_transform(scripts, lambda s: {_attr_sql('s', 'src')}) AS srcs
+  FROM t
+)
+SELECT page_url, len(css)::INT AS n_css, len(js)::INT AS n_js_blocking, (len(css) + len(js))::INT AS n_blocking,
+       len(list_filter(css, lambda l: coalesce(contains({_attr_sql('l', 'href')}, 'fonts')
+                                         AND NOT contains({_attr_sql('l', 'href')}, 'display=swap'), false)))::INT AS n_blocking_fonts,
+       list_sort(list_filter([
+         CASE WHEN len(list_filter(srcs, lambda x: coalesce(ends_with(x, '/analytics.js'), false))) > 0 THEN 'old_analytics' END,
+         CASE WHEN len(list_filter(srcs, lambda x: coalesce(contains(x, 'jquery-1.'), false))) > 0 THEN 'old_jquery' END
+       ], lambda f: f IS NOT NULL)) AS legacy
+FROM c
+"""
+
+IMAGE_AUDIT_SQL = _CURRENT_PAGES_SQL + f"""
+, b AS (
+  SELECT page_url, regexp_extract(
+           regexp_replace(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)(<script\\b[^>]*>).*?(</script\\s*>)', '\\1\\2', 'g'),
+           '(?is)<body\\b[^>]*>(.*)$', 1) AS body
+  FROM pages
+), i AS (
+  SELECT page_url, regexp_extract_all(body, '(?is)<img\\b[^>]*>') AS imgs FROM b
+), u AS (
+  SELECT page_url, unnest(imgs) AS tag, unnest(range(1, len(imgs) + 1)) AS img_ord FROM i
+), a AS (
+  SELECT page_url, img_ord::INT AS img_ord, {_attr_sql('tag', 'src')} AS src,
+         regexp_extract(coalesce({_attr_sql('tag', 'style')}, ''),
+                        '(?i)background-image\\s*:\\s*url\\(\\s*[''"]?([^''")]+?)[''"]?\\s*\\)', 1) AS bg,
+         {_has_attr_sql('tag', 'width')} AND {_has_attr_sql('tag', 'height')} AS dims,
+         {_has_attr_sql('tag', 'srcset')} AS has_srcset
+  FROM u
+), r AS (
+  SELECT *, coalesce(ends_with(src, '.gif'), false) AND bg <> '' AS ph FROM a
+)
+SELECT page_url, img_ord, src, CASE WHEN ph THEN bg ELSE src END AS real_src,
+       list_sort(list_filter([
+         CASE WHEN NOT coalesce(ends_with(CASE WHEN ph THEN bg ELSE src END, '.webp'), false) THEN 'not_webp' END,
+         CASE WHEN NOT dims THEN 'no_dimensions' END,
+         CASE WHEN NOT has_srcset THEN 'no_srcset' END,
+         CASE WHEN ph THEN 'placeholder' END
+       ], lambda f: f IS NOT NULL)) AS flags
+FROM r
+"""
