@@ -212,3 +212,38 @@ SELECT page_url, img_ord, src, CASE WHEN ph THEN bg ELSE src END AS real_src,
        ], lambda f: f IS NOT NULL)) AS flags
 FROM r
 """
+
+LAB_VITALS_SQL = """
+WITH v AS (
+  SELECT *, regexp_replace(regexp_extract(page_url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)', 1), '/+$', '') AS _path
+  FROM vitals
+), t AS (
+  SELECT *, string_split(_path, '/')[-1] AS _seg,
+    CASE WHEN regexp_matches(_path, '^(/(es|ca))?$') THEN 'home'
+         WHEN contains(_path, '/geo/') THEN 'geo'
+         WHEN ends_with(_path, '.html') AND regexp_matches(string_split(_path, '/')[-1], '^[0-9]+-') THEN 'product'
+         WHEN regexp_matches(string_split(_path, '/')[-1], '^[0-9]+-') THEN 'category' ELSE 'cms' END AS page_type
+  FROM v WHERE source = 'lab' AND value IS NOT NULL
+), r AS (
+  SELECT page_type, device, metric, value,
+         cume_dist() OVER (PARTITION BY page_type, device, metric ORDER BY value) AS cd,
+         count(*) OVER (PARTITION BY page_type, device, metric) AS n
+  FROM t
+), m AS (
+  SELECT page_type, device, metric, max(n)::BIGINT AS n, min(value) FILTER (WHERE cd >= 0.5) AS median FROM r GROUP BY ALL
+), f AS (
+  SELECT device, min(value) FILTER (WHERE cd >= 0.75) AS p75 FROM (
+    SELECT device, value, cume_dist() OVER (PARTITION BY device ORDER BY value) AS cd FROM vitals
+    WHERE source = 'field' AND value IS NOT NULL AND metric = 'TTFB'
+      AND CAST(measured_at AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2026-06-03' AND DATE '2026-06-30'
+  ) GROUP BY device
+), th(metric, good, poor) AS (VALUES ('LCP', 2500, 4000), ('INP', 200, 500), ('CLS', 0.1, 0.25), ('FCP', 1800, 3000),
+                                    ('TTFB', 800, 1800), ('TBT', 200, 600), ('SI', 3400, 5800))
+SELECT m.page_type, m.device, m.metric, m.n, m.median,
+  CASE WHEN m.metric = 'score' THEN CASE WHEN median >= 90 THEN 'good' WHEN median < 50 THEN 'poor' ELSE 'needs_improvement' END
+       WHEN th.metric IS NULL THEN NULL
+       WHEN median <= good THEN 'good' WHEN median > poor THEN 'poor' ELSE 'needs_improvement' END AS rating,
+  CASE WHEN m.metric = 'TTFB' THEN f.p75 END AS field_ttfb_p75,
+  CASE WHEN m.metric = 'TTFB' THEN median - f.p75 END AS ttfb_gap
+FROM m LEFT JOIN th USING (metric) LEFT JOIN f USING (device)
+"""

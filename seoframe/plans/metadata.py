@@ -337,3 +337,30 @@ SELECT url, CASE WHEN length(name || lsuf) <= {DEFAULT.meta_max} THEN name || ls
                  ELSE left(name, {DEFAULT.meta_max - 3}) || '...' END AS new_meta
 FROM b
 """
+
+PARSE_REPLIES_SQL = """
+WITH r AS (
+  SELECT reply_id, page_url, kind, attempt, response,
+         regexp_replace(response, '^\\s+|\\s+$', '', 'g') AS s
+  FROM model_replies
+), j AS (
+  SELECT *,
+    CASE WHEN kind = 'page' AND coalesce(json_valid(s), false) AND json_type(s) = 'OBJECT'
+              AND coalesce(json_type(s, '$.meta_title'), 'VARCHAR') = 'VARCHAR'
+              AND coalesce(json_type(s, '$.meta_description'), 'VARCHAR') = 'VARCHAR'
+         THEN true ELSE false END AS ok
+  FROM r
+), p AS (
+  SELECT reply_id, page_url, kind, attempt, response,
+    CASE WHEN kind = 'title' THEN
+           CASE WHEN response IS NOT NULL THEN regexp_replace(regexp_replace(s, '^"+|"+$', '', 'g'), '^''+|''+$', '', 'g') END
+         WHEN ok THEN regexp_replace(coalesce(json_extract_string(s, '$.meta_title'), ''), '^\\s+|\\s+$', '', 'g') END AS title,
+    CASE WHEN kind <> 'title' AND ok
+         THEN regexp_replace(coalesce(json_extract_string(s, '$.meta_description'), ''), '^\\s+|\\s+$', '', 'g') END AS meta
+  FROM j
+)
+SELECT reply_id, page_url, kind, attempt, title, meta,
+  CASE WHEN kind = 'title' THEN coalesce(response IS NOT NULL AND length(title) BETWEEN 30 AND 60, false)
+       ELSE coalesce(length(title) BETWEEN 30 AND 60 AND length(meta) BETWEEN 70 AND 155, false) END AS valid
+FROM p
+"""

@@ -41,6 +41,8 @@ CASES = [
     ("extend_product_titles", metadata.extend_product_titles, metadata.EXTEND_PRODUCT_TITLES_SQL, False),
     ("product_metas", metadata.product_metas, metadata.PRODUCT_METAS_SQL, False),
     ("head_resources", audits.head_resources, audits.HEAD_RESOURCES_SQL, False),
+    ("parse_replies", metadata.parse_replies, metadata.PARSE_REPLIES_SQL, False),
+    ("lab_vitals", audits.lab_vitals, audits.LAB_VITALS_SQL, False),
     ("image_audit", audits.image_audit, audits.IMAGE_AUDIT_SQL, False),
     ("field_vitals", audits.field_vitals, audits.FIELD_VITALS_SQL, False),
 ]
