@@ -218,15 +218,16 @@ def metadata_refresh(spark: SparkSession, root: str, work_dir: str | None = None
     replies = model_replies(spark, root)
     cms = read_table(spark, root, "cms_resources")
 
-    def stage(name, build):
+    def stage(name, build, partition_by=None):
         base = f"{work_dir}/{name}"
         done = read_snapshot(spark, base)
         if done is not None:
             return done
-        write_snapshot(build(), base)
+        write_snapshot(build(), base, partition_by)
         return read_snapshot(spark, base)
 
-    lookup = stage("lookup", lambda: category_lookup(spark, root))
+    # the lookup is stored per language, so readers prune to the languages they need
+    lookup = stage("lookup", lambda: category_lookup(spark, root), ["lang"])
     master = stage("master", lambda: M.build_master(read_table(spark, root, "crawl_exports"), lookup))
     m = stage("backfilled", lambda: catalog.backfill_titles(master, catalog_names(spark, root)))
     m = stage("repaired", lambda: repair.repair_lengths(m))

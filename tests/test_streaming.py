@@ -32,3 +32,16 @@ def test_merging_the_same_export_again_changes_nothing(spark, odd):
     twice = S.merge_search_facts(spark, raw, base).select(*S.FACT_COLUMNS)
     assert _same(once, twice)
     assert twice.groupBy(*S.KEY).count().filter(F.col("count") > 1).count() == 0
+
+
+def test_crawl_merge_is_idempotent_and_order_free(spark, odd):
+    from seoframe.operators import markup
+
+    base = f"{checkpoint_dir(spark)}/test-crawl-merge-{os.getpid()}"
+    fetches = spark.read.parquet(os.path.join(odd, "crawl_pages.parquet"))
+    early = fetches.filter(F.col("fetched_at") < F.lit("2026-06-26").cast("timestamp"))
+    late = fetches.filter(F.col("fetched_at") >= F.lit("2026-06-26").cast("timestamp"))
+    markup.merge_crawl_fetches(spark, late, base)
+    markup.merge_crawl_fetches(spark, early, base)
+    merged = markup.merge_crawl_fetches(spark, fetches, base).checkpoint(eager=True)
+    assert _same(merged, markup.latest_fetches(fetches))
