@@ -81,3 +81,22 @@ def test_master_is_one_row_per_address(spark, odd):
 
 def test_product_descriptions_never_exceed_limit(spark, odd):
     assert metadata.product_metas(spark, odd).filter(F.length("new_meta") > 155).count() == 0
+
+
+def test_end_to_end_job_resumes_from_committed_stages(spark, odd):
+    import glob
+    import tempfile
+
+    work = tempfile.mkdtemp(prefix="refresh-")
+    first = metadata.metadata_refresh(spark, odd, work_dir=work)
+    snaps_before = sorted(glob.glob(os.path.join(work, "*", "snap-*")))
+    second = metadata.metadata_refresh(spark, odd, work_dir=work)
+    assert sorted(glob.glob(os.path.join(work, "*", "snap-*"))) == snaps_before
+    assert _same(first, second)
+    # a stop after the master stage: later stages are rebuilt from the saved ones
+    partial = tempfile.mkdtemp(prefix="refresh-")
+    for stage in ("lookup", "master"):
+        for snap in glob.glob(os.path.join(work, stage, "snap-*")):
+            spark.read.parquet(snap).write.parquet(os.path.join(partial, stage, os.path.basename(snap)))
+    resumed = metadata.metadata_refresh(spark, odd, work_dir=partial)
+    assert _same(resumed, first)
