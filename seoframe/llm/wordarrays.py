@@ -13,8 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -34,7 +32,7 @@ class Words(NamedTuple):
     begin: np.ndarray  # byte offset of each word within ``data``
     end: np.ndarray
     first: np.ndarray  # one more entry than there are texts
-    data: np.ndarray  # lower-cased bytes of all texts, padded with 8 zero bytes
+    data: np.ndarray  # the bytes of all texts, padded with 8 zero bytes
     text_begin: np.ndarray  # byte offset of each text within ``data``
 
 
@@ -60,8 +58,8 @@ def fingerprints(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
     return out
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Splits lower-cased (A-Z only) texts at the separator bytes; null texts have no words."""
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, keep_case: bool = False) -> Words:
+    """Splits texts, with A-Z in lower case unless ``keep_case``, at the separator bytes; null texts have no words."""
     texts = texts.cast(pa.large_string()) if not pa.types.is_large_string(texts.type) else texts
     n = len(texts)
     if texts.null_count:
@@ -71,7 +69,8 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     low, high = (int(offsets[0]), int(offsets[-1])) if n else (0, 0)
     data = np.zeros(high - low + 8, np.uint8)
     if high > low:
-        data[:-8] = _LOWER[np.frombuffer(data_buffer, np.uint8)[low:high]]
+        raw = np.frombuffer(data_buffer, np.uint8)[low:high]
+        data[:-8] = raw if keep_case else _LOWER[raw]
     text_begin = offsets - low if n else np.zeros(1, np.int64)
     in_word = np.ones(256, bool)
     in_word[list(separators)] = False
@@ -102,9 +101,3 @@ def text_pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(row, min(stop, batch.num_rows) - row)
             row = stop
 
-
-def ids_and_texts(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
-    """Only the columns an operator reads, under fixed names, so extra columns never clash."""
-    return docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"),
-                       *[docs[c] for c in more]) if more else docs.select(
-        docs[id_col].alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
