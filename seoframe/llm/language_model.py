@@ -25,7 +25,7 @@ from seoframe.session import checkpoint_dir
 _CLASSES = 32
 _BUCKETS = 4096  # per kind of hashed feature
 _KINDS = 3
-_STEP = 32768  # tokens per gradient update
+_STEP = 8192
 _HEAD_TOKENS = 1 << 18  # counts of the most frequent tokens, which every task keeps
 _END = np.uint64(0x5851F42D4C957F00)
 # Rows of the weight matrix: hashed features of each kind, one per class seen before, one constant.
