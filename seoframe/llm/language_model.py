@@ -23,7 +23,7 @@ from seoframe.llm.wordarrays import mix, split_words, text_pieces
 from seoframe.session import checkpoint_dir
 
 _CLASSES = 32
-_BUCKETS = 4096  # per kind of hashed feature
+_BUCKETS = 2048  # per kind of hashed feature
 _KINDS = 3
 _STEP = 8192
 _HEAD_TOKENS = 1 << 18  # counts of the most frequent tokens, which every task keeps
