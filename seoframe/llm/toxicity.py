@@ -101,8 +101,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 5000, m
     known = labels.where("toxic is not null").groupBy(labels[id_col].alias("doc_id")).agg(F.max("toxic").alias("toxic"))
     shares = known.agg(F.avg("toxic").alias("toxic"), F.count(F.lit(1)).alias("rows")).first()
     prior = min(max(shares["toxic"] or 0.0, 0.001), 0.5)
+    # about most_toxic ids at most, so that the texts needn't move
     toxic_ids = _bounded(known.where("toxic = 1").select("doc_id"), most_toxic, "doc_id")
-    toxic = texts.join(toxic_ids, "doc_id").select("text", F.lit(1).alias("toxic"))
+    toxic = texts.join(F.broadcast(toxic_ids), "doc_id").select("text", F.lit(1).alias("toxic"))
     unlabelled = _bounded(texts, most_unlabelled, "doc_id").select("text", F.lit(0).alias("toxic"))
     rows = toxic.unionByName(unlabelled).mapInArrow(_word_sets, "toxic int, words array<int>").toArrow()
     flags, sets = rows.column("toxic").to_numpy(), rows.column("words").to_numpy()
