@@ -98,7 +98,7 @@ def batch_generate(prompts: DataFrame, model_fn: Callable[[str], str], partition
                     errors.append(None)
                 except Exception as exc:
                     responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:200])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pdf.assign(response=responses, error=errors)
 
     ensure_python_workers(prompts.sparkSession)

@@ -353,7 +353,9 @@ def product_jsonld(feed: DataFrame, reviews: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*[c for c in feed.columns if c not in ("product_id", "lang")]), F.col("updated_at"))
     cur = feed.groupBy("product_id", "lang").agg(latest.alias("p")).select("product_id", "lang", "p.*")
     r = (reviews.filter(F.col("rating").between(1, 5)).groupBy("product_id")
-         .agg(F.round(F.avg(F.col("rating").cast("decimal(10,0)")), 1).alias("_avg"), F.count(F.lit(1)).alias("_n")))
+         .agg(F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+         # half up to one decimal in one step, from whole numbers
+         .withColumn("_avg", F.expr("cast(((20 * _sum + _n) div (2 * _n)) / 10 as decimal(12,1))")).drop("_sum"))
     j = cur.join(r, "product_id", "left")
     image = F.when(F.col("image_url").startswith("http://"),
                    F.concat(F.lit("https://"), F.substring("image_url", 8, 1 << 30))).otherwise(F.col("image_url"))

@@ -143,24 +143,10 @@ def site_health(pages: DataFrame, issues: DataFrame, entities: DataFrame, gaps:
         F.coalesce(F.sum("_ph"), F.lit(0)).cast("bigint").alias("n_placeholder_images"))
 
 
-# Impact and effort of each audit rule (ours): lower priority number = more urgent
-DEFAULT_RULES = (
-    ("missing_title", 1, "low"), ("missing_meta", 1, "low"),
-    ("title_too_long", 2, "low"), ("title_too_short", 2, "low"),
-    ("meta_too_long", 3, "low"), ("meta_too_short", 3, "low"),
-    ("used_condition", 1, "low"), ("breadcrumb", 2, "medium"), ("reviews", 2, "medium"),
-    ("organisation", 3, "low"), ("search_box", 3, "low"),
-    ("render_blocking", 1, "high"), ("blocking_fonts", 2, "low"),
-    ("old_analytics", 3, "low"), ("old_jquery", 2, "medium"),
-    ("placeholder", 1, "medium"), ("no_dimensions", 2, "low"), ("no_srcset", 3, "medium"), ("not_webp", 2, "medium"),
-    ("duplicate_product_markup", 2, "low"), ("heavy_page", 2, "high"), ("uncached_assets", 2, "low"),
-)
-
-
 def prioritise_findings(findings: DataFrame, rules: DataFrame) -> DataFrame:
     """Pages per rule, joined to the impact/effort table and ranked (priority, then reach)."""
     per_rule = findings.groupBy("rule").agg(F.count_distinct("page_url").alias("pages"))
-    j = per_rule.join(F.broadcast(rules), "rule", "left")
+    j = per_rule.join(rules, "rule", "left")
     from pyspark.sql import Window
 
     # one row per rule: a small, bounded ranking

@@ -82,7 +82,7 @@ def period_comparison(facts: DataFrame, as_of: str = "2026-06-30", lag: int = 3,
     end = dt.date.fromisoformat(as_of) - dt.timedelta(days=lag)
     cur = (end - dt.timedelta(days=days - 1), end)
     prev = (cur[0] - dt.timedelta(days=days), cur[0] - dt.timedelta(days=1))
-    rows = web_rows(facts, settings)
+    rows = web_rows(facts.filter(F.col("day").between(F.lit(prev[0]), F.lit(cur[1]))), settings)
 
     def period(p):
         return F.col("day").between(F.lit(p[0].isoformat()).cast("date"), F.lit(p[1].isoformat()).cast("date"))

@@ -86,7 +86,7 @@ def repaired_master(spark: SparkSession, root: str, settings: Settings = DEFAULT
 
 
 def filled_master(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _stage(repair.fill_missing_metas(repaired_master(spark, root, settings), settings))
+    return _stage(repair.fill_missing_metas(ai_titled_master(spark, root, settings), settings))
 
 
 def trim_product_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -147,14 +147,14 @@ def page_prompts(spark: SparkSession, root: str, retry: bool = False) -> DataFra
     return generate.page_prompts(filled_master(spark, root), retry)
 
 
-def batch_generate_replies(spark: SparkSession, root: str, model_fn=None) -> DataFrame:
+def batch_generate_replies(spark: SparkSession, root: str, model_fn=None, rate: float = 200.0) -> DataFrame:
     """Title prompts of both attempts sent to a model (a local stand-in unless one is given)."""
     prompts = title_prompts(spark, root, 1).unionByName(title_prompts(spark, root, 2))
-    return generate.batch_generate(prompts, model_fn or generate.recorded_reply_model, max_rate_per_s=0)
+    return _stage(generate.batch_generate(prompts, model_fn or generate.recorded_reply_model, max_rate_per_s=rate))
 
 
-def ai_titled_master(spark: SparkSession, root: str) -> DataFrame:
-    return generate.resolve_ai_titles(repaired_master(spark, root), model_replies(spark, root))
+def ai_titled_master(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    return _stage(generate.resolve_ai_titles(repaired_master(spark, root, settings), model_replies(spark, root)))
 
 
 def category_paged_master(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
@@ -192,28 +192,29 @@ def write_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def recorded_write_results(spark: SparkSession, root: str, send_fn=None, live: bool = True) -> DataFrame:
     """Master statuses after delivering the outbox (a sender that accepts everything unless given)."""
-    plan = planned_writes(spark, root)
-    box = publish.publish_outbox(plan, read_table(spark, root, "cms_resources"))
-    results = publish.deliver_outbox(box, send_fn or publish.accept_all_sender, live=live)
-    return publish.apply_write_results(category_paged_master(spark, root), plan, box, results, live)
+    cms = read_table(spark, root, "cms_resources")
+    master = category_paged_master(spark, root)
+    plan = publish.plan_writes(master, publish.cms_slugs(cms))
+    box = _stage(publish.publish_outbox(plan, cms))
+    # saved at once: every later use reads the results instead of sending again
+    results = _stage(publish.deliver_outbox(box, send_fn or publish.accept_all_sender, live=live))
+    return publish.apply_write_results(master, plan, box, results, live)
 
 
 def metadata_refresh(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """The whole metadata job, from menus and crawl exports to an outbox of patched documents.
 
     Every stage writes its result as a snapshot under ``work_dir`` (by default
-    a folder named after the input under the shared checkpoint folder) and a
-    rerun starts from the last committed snapshot, so a stopped run resumes
+    a folder named after the input files under the shared checkpoint folder), so
+    changed input starts anew, and a rerun starts from the last committed snapshot, so a stopped run resumes
     where it stopped and never calls a stage twice.  Model replies are read
     from the recorded reply table.
     """
-    import hashlib
-
     from ..session import checkpoint_dir
-    from ..sources.tables import read_snapshot, write_snapshot
+    from ..sources.tables import read_snapshot, tables_version, write_snapshot
 
     if work_dir is None:
-        tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+        tag = tables_version(spark, root, ["crawl_exports", "nav_menus", "cms_resources", "shop_languages", "model_replies"])
         work_dir = f"{checkpoint_dir(spark).rstrip('/')}/metadata_refresh/{tag}"
     replies = model_replies(spark, root)
     cms = read_table(spark, root, "cms_resources")

@@ -51,18 +51,18 @@ def audit_findings(spark: SparkSession, root: str) -> DataFrame:
         F.col("feature").alias("rule"), "page_url")
     head = K.head_resources(pages)
     head_rules = head.select("page_url", F.explode(F.array_compact(F.concat(
-        F.array(F.when(F.col("n_blocking") > 0, F.lit("render_blocking")),
-                F.when(F.col("n_blocking_fonts") > 0, F.lit("blocking_fonts"))),
+        F.array(F.when(F.col("n_js_blocking") > 0, F.lit("blocking_js")), F.when(F.col("n_css") > 0, F.lit("blocking_css")),
+                F.when(F.col("n_blocking_fonts") > 0, F.lit("font_swap"))),
         F.col("legacy").cast("array<string>")))).alias("rule"))
     images = K.image_audit(pages).select("page_url", F.explode("flags").alias("rule"))
     dups = K.duplicate_entities(ents).filter(~F.col("keep")).select(
-        F.lit("duplicate_product_markup").alias("rule"), "page_url")
+        F.lit("duplicate_product").alias("rule"), "page_url")
     assets = V.asset_weight(read_table(spark, root, "page_assets"))
     asset_rules = assets.select("page_url", F.explode(F.array_compact(F.array(
         F.when(F.col("total_bytes") > 2_000_000, F.lit("heavy_page")),
         F.when(F.col("uncached_bytes") > 0, F.lit("uncached_assets"))))).alias("rule"))
     vit = V.field_vitals(read_table(spark, root, "vitals")).filter(F.col("rating") != "good").select(
-        F.concat(F.lit("field_"), F.lower("metric"), F.lit("_"), F.col("rating")).alias("rule"),
+        F.concat(F.lit("slow_"), F.lower("metric")).alias("rule"),
         F.concat(F.lit("device:"), F.col("device")).alias("page_url"))
     parts = [issues, gaps, head_rules.select("rule", "page_url"), images.select("rule", "page_url"),
              dups, asset_rules.select("rule", "page_url"), vit]
@@ -74,7 +74,7 @@ def audit_findings(spark: SparkSession, root: str) -> DataFrame:
 
 def prioritise_findings(spark: SparkSession, root: str, rules: DataFrame | None = None) -> DataFrame:
     if rules is None:
-        rules = spark.createDataFrame(list(R.DEFAULT_RULES), "rule string, priority int, effort string")
+        rules = read_table(spark, root, "finding_rules")
     return R.prioritise_findings(audit_findings(spark, root), rules)
 
 

@@ -36,6 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     conf = spark.conf
     current = conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="seoframe-ckpt-")
         conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():

@@ -9,6 +9,7 @@ half-written table in place and a restart picks up the last complete one.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 from ..config import EXPORT_ISSUES
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path of a table under ``root``, on whatever file system that is."""
     p = os.path.join(root, f"{name}.parquet")
-    return p if os.path.exists(p) or "://" in root else os.path.join(root, name)
+    return p if path_exists(spark, p) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table by name from a table folder."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def read_export_csvs(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +43,7 @@ def read_export_csvs(spark: SparkSession, folder: str) -> DataFrame:
     frames = []
     for name, _issue in EXPORT_ISSUES:
         path = os.path.join(folder, f"{name}.csv")
-        if not os.path.exists(path):
+        if not path_exists(spark, path):
             continue
         # every column is read as text (no inference); exports differ in their other columns
         raw = (
@@ -78,6 +80,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def tables_version(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A hash that changes whenever a file of the named tables is added, replaced or removed."""
+    found = [root]
+    for name in names:
+        fs, p = _fs(spark, table_path(spark, root, name))
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot folder under ``base``.
 

@@ -31,7 +31,7 @@ FUNNEL_NAMES = ("view_item", "add_to_cart", "begin_checkout", "purchase", "remov
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of one input table as they land in ``root``."""
-    static = spark.read.parquet(table_path(root, name))
+    static = spark.read.parquet(table_path(spark, root, name))
     reader = spark.readStream.schema(static.schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
