@@ -23,9 +23,9 @@ from seoframe.llm.wordarrays import mix, split_words, text_pieces
 from seoframe.session import checkpoint_dir
 
 _CLASSES = 32
-_BUCKETS = 2048  # per kind of hashed feature
+_BUCKETS = 4096  # per kind of hashed feature
 _KINDS = 3
-_STEP = 8192
+_STEP = 16384
 _HEAD_TOKENS = 1 << 18  # counts of the most frequent tokens, which every task keeps
 _END = np.uint64(0x5851F42D4C957F00)
 # Rows of the weight matrix: hashed features of each kind, one per class seen before, one constant.
@@ -73,12 +73,19 @@ def _features(tokens: Tokens, begin: int, end: int, seen: np.ndarray) -> tuple[n
     return rows, share * np.float32(4), after
 
 
-def _log_chances(weights: np.ndarray, rows: np.ndarray, share: np.ndarray) -> np.ndarray:
-    logits = share @ weights[-_CLASSES - 1:-1] + weights[-1]
+def _logits(weights: np.ndarray, rows: np.ndarray, share: np.ndarray) -> np.ndarray:
+    logits = share @ weights[-_CLASSES - 1:-1]
+    logits += weights[-1]
     for kind in rows:
-        logits += weights[kind]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        logits += weights.take(kind, axis=0)
+    return np.clip(logits, -60, 60, out=logits)  # so that no exponential overflows
+
+
+def _log_chances(weights: np.ndarray, classes: np.ndarray, rows: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each given class's probability."""
+    logits = _logits(weights, rows, share)
+    own = logits[np.arange(len(classes)), classes]
+    return own - np.log(np.exp(logits, out=logits) @ np.ones(_CLASSES, np.float32))
 
 
 def _steps(tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -93,18 +100,20 @@ def _steps(tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
 def update(weights: np.ndarray, squares: np.ndarray, tokens: Tokens, rate: float = 0.15) -> None:
     """One pass of adaptive gradient steps over the tokens, in place."""
     for classes, rows, share in _steps(tokens):
-        slope = np.exp(_log_chances(weights, rows, share))
-        slope[np.arange(len(classes)), classes] -= 1
-        slope /= len(classes)
+        slope = _logits(weights, rows, share)
+        np.exp(slope, out=slope)
+        slope /= (slope @ np.ones(_CLASSES, np.float32) * np.float32(len(classes)))[:, None]
+        slope[np.arange(len(classes)), classes] -= np.float32(1 / len(classes))
         parts = [(slice(-_CLASSES - 1, -1), share.T @ slope), (slice(-1, None), slope.sum(axis=0, keepdims=True))]
         for kind in rows:
             by = np.argsort(kind.astype(np.uint16), kind="stable")
             ordered = kind[by]
             starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            parts.append((ordered[starts], np.add.reduceat(slope[by], starts, axis=0)))
+            parts.append((ordered[starts], np.add.reduceat(slope.take(by, axis=0), starts, axis=0)))
         for where, part in parts:
-            squares[where] += part * part
-            weights[where] -= rate * part / (np.sqrt(squares[where]) + np.float32(1e-6))
+            total = squares[where] + part * part
+            squares[where] = total
+            weights[where] -= np.float32(rate) * part / (np.sqrt(total) + np.float32(1e-6))
 
 
 def _vocabulary(texts: DataFrame) -> DataFrame:
@@ -179,7 +188,7 @@ def text_scores(docs: DataFrame, training: Column, passes: int = 1,
         share = np.log10(classes.sum(axis=0) + 1)
         for piece in text_pieces(batches):
             own = tokens_of(piece.column("text"))
-            chances = [_log_chances(weights, rows, seen)[np.arange(len(kinds)), kinds] / np.log(10) - share[kinds]
+            chances = [_log_chances(weights, kinds, rows, seen) / np.log(10) - share[kinds]
                        for kinds, rows, seen in _steps(own)]
             ids = own.ids.view(np.int64)
             spot = np.minimum(np.searchsorted(tokens, ids), max(len(tokens) - 1, 0))
