@@ -105,6 +105,13 @@ def batch_generate(prompts: DataFrame, model_fn: Callable[[str], str], partition
     return prompts.repartition(partitions).mapInPandas(call, out_schema)
 
 
+def failed_titles(answers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """URLs of title prompts whose answer is an error or has the wrong length."""
+    replies = answers.select(F.lit(0).alias("reply_id"), F.col("url").alias("page_url"), F.lit("title").alias("kind"),
+                             "attempt", "response")
+    return parse_replies(replies, settings).where(~F.col("valid")).select(F.col("page_url").alias("url"))
+
+
 def _parse_page(texts: pd.Series) -> pd.DataFrame:
     titles, metas = [], []
     for s in texts:
@@ -206,9 +213,8 @@ def resolve_ai_pages(master: DataFrame, replies: DataFrame, dry_run: bool = Fals
 
 
 def recorded_reply_model(prompt: str) -> str:
-    """A deterministic stand-in model: answers with the text after the prompt's last colon.
+    """A deterministic stand-in model: answers a title prompt with the original title.
 
     Real runs pass a client function for a hosted model instead.
     """
-    tail = prompt.rsplit(":", 1)[-1].strip()
-    return tail[:60]
+    return prompt.split("Original title: ", 1)[-1]

@@ -22,6 +22,7 @@ from ..config import DEFAULT, Settings
 from ..functions import html as H
 from ..functions.urls import leading_id, page_type, py_strip, url_path
 from ..session import ensure_python_workers
+from ..sources.tables import read_snapshot, write_snapshot
 
 COMMENTS = r"(?s)<!--.*?-->"
 SCRIPT_BODIES = r"(?is)(<script\b[^>]*>).*?(</script\s*>)"
@@ -42,22 +43,20 @@ def merge_crawl_fetches(spark, new_fetches: DataFrame, base: str) -> DataFrame:
 
     A fetch is identified by (page_url, fetched_at), so merging the same
     fetches again changes nothing, and the result does not depend on order.
+    Each merge writes new snapshots and leaves the earlier ones as they are,
+    so a stopped merge loses nothing.
     """
-    from ..session import checkpoint_dir
-    from ..sources.tables import path_exists
-
-    log_path, cur_path = f"{base}/fetches", f"{base}/current"
+    stored = read_snapshot(spark, f"{base}/fetches")
     cols = ["page_url", "fetched_at", "http_status", "content_type", "html"]
     fetches = new_fetches.select(*cols)
-    if path_exists(spark, log_path):
-        fetches = fetches.unionByName(spark.read.parquet(log_path).select(*cols))
-    checkpoint_dir(spark)
+    if stored is not None:
+        fetches = fetches.unionByName(stored.select(*cols))
     log = (fetches.groupBy("page_url", "fetched_at")
            .agg(F.max_by(F.struct("http_status", "content_type", "html"), F.col("http_status")).alias("f"))
-           .select("page_url", "fetched_at", "f.*")).checkpoint(eager=True)
-    log.write.mode("overwrite").parquet(log_path)
-    latest_fetches(spark.read.parquet(log_path)).write.mode("overwrite").parquet(cur_path)
-    return spark.read.parquet(cur_path)
+           .select("page_url", "fetched_at", "f.*"))
+    write_snapshot(log, f"{base}/fetches")
+    write_snapshot(latest_fetches(read_snapshot(spark, f"{base}/fetches")), f"{base}/current")
+    return read_snapshot(spark, f"{base}/current")
 
 
 def current_pages(crawl_pages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

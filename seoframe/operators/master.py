@@ -125,7 +125,3 @@ def purge(df: DataFrame, url_col: str, pattern: str) -> DataFrame:
     if url_col not in df.columns:
         return df
     return df.filter(~F.coalesce(F.col(url_col).contains(pattern), F.lit(False)))
-
-
-def master_columns(df: DataFrame) -> DataFrame:
-    return df.select(*MASTER_COLUMNS)

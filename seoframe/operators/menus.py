@@ -154,15 +154,3 @@ def category_tree_closure(menus: DataFrame, settings: Settings = DEFAULT) -> Dat
         F.first(F.when(F.col("pos") == 0, F.col("ancestor_url_norm")), ignorenulls=True)
         .over(Window.partitionBy("lang", "url_norm")).alias("root_url_norm"),
     )
-
-
-def write_lookup(lookup: DataFrame, path: str) -> None:
-    """Store the lookup partitioned by language, so readers prune to the languages they need."""
-    lookup.write.mode("overwrite").partitionBy("lang").parquet(path)
-
-
-def read_lookup(spark, path: str, langs: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    if langs:
-        df = df.filter(F.col("lang").isin(langs))
-    return df

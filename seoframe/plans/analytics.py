@@ -146,12 +146,6 @@ def daily_kpi_table(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("impressions", F.lit(0)).cast("bigint").alias("impressions"))
 
 
-def write_daily_kpi_table(df: DataFrame, path: str) -> None:
-    """Store the dashboard table partitioned by month."""
-    (df.withColumn("month", F.date_format("day", "yyyy-MM")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
-
-
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----
 
 SEGMENT_CONTENT_SQL = """

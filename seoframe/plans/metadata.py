@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Settings
 from ..operators import catalog, generate, master as M, menus, publish, repair, validate
 from ..session import checkpoint_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_snapshot, read_table, tables_version, write_snapshot
 from .analytics import url_columns_sql, url_path_sql
 
 
@@ -65,12 +65,24 @@ def issue_counts(spark: SparkSession, root: str) -> DataFrame:
     return M.issue_counts(master_table(spark, root))
 
 
-def purge_report(spark: SparkSession, root: str, pattern: str = "/blog/") -> DataFrame:
-    """Dry run of the URL purge: matching rows per table and in total."""
-    return M.purge_matches({
-        "crawl_exports": (read_table(spark, root, "crawl_exports"), "address"),
-        "master": (master_table(spark, root), "url"),
-    }, pattern)
+def purge_report(spark: SparkSession, root: str, pattern: str = "/blog/", dry_run: bool = True,
+                 work_dir: str | None = None) -> DataFrame:
+    """Rows whose URL contains ``pattern``, per table and in total.
+
+    Without ``dry_run`` both tables are also written without these rows, as new
+    snapshots under ``work_dir``.  Snapshots already there are read instead of
+    the input tables, so a second purge finds nothing.
+    """
+    if not dry_run and work_dir is None:
+        raise ValueError("a purge needs a work_dir for the tables that it writes")
+    saved = {n: read_snapshot(spark, f"{work_dir}/{n}") if work_dir else None for n in ("crawl_exports", "master")}
+    exports = read_table(spark, root, "crawl_exports") if saved["crawl_exports"] is None else saved["crawl_exports"]
+    master = master_table(spark, root) if saved["master"] is None else saved["master"]
+    tables = {"crawl_exports": (exports, "address"), "master": (master, "url")}
+    if not dry_run:
+        for name, (rows, url) in tables.items():
+            write_snapshot(M.purge(rows, url, pattern), f"{work_dir}/{name}")
+    return M.purge_matches(tables, pattern)
 
 
 def catalog_names(spark: SparkSession, root: str) -> DataFrame:
@@ -148,9 +160,11 @@ def page_prompts(spark: SparkSession, root: str, retry: bool = False) -> DataFra
 
 
 def batch_generate_replies(spark: SparkSession, root: str, model_fn=None, rate: float = 200.0) -> DataFrame:
-    """Title prompts of both attempts sent to a model (a local stand-in unless one is given)."""
-    prompts = title_prompts(spark, root, 1).unionByName(title_prompts(spark, root, 2))
-    return _stage(generate.batch_generate(prompts, model_fn or generate.recorded_reply_model, max_rate_per_s=rate))
+    """Title prompts sent to a model (a local stand-in unless one is given), again where the first answer failed."""
+    master, model = repaired_master(spark, root), model_fn or generate.recorded_reply_model
+    first = _stage(generate.batch_generate(generate.title_prompts(master, 1), model, max_rate_per_s=rate))
+    again = generate.title_prompts(master, 2).join(generate.failed_titles(first), "url", "left_semi")
+    return first.unionByName(_stage(generate.batch_generate(again, model, max_rate_per_s=rate)))
 
 
 def ai_titled_master(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -190,29 +204,30 @@ def write_logs(spark: SparkSession, root: str) -> DataFrame:
     return publish.write_logs(planned_writes(spark, root), outbox(spark, root))
 
 
-def recorded_write_results(spark: SparkSession, root: str, send_fn=None, live: bool = True) -> DataFrame:
+def recorded_write_results(spark: SparkSession, root: str, send_fn=None, live: bool = True,
+                           rate: float = 200.0) -> DataFrame:
     """Master statuses after delivering the outbox (a sender that accepts everything unless given)."""
     cms = read_table(spark, root, "cms_resources")
     master = category_paged_master(spark, root)
     plan = publish.plan_writes(master, publish.cms_slugs(cms))
     box = _stage(publish.publish_outbox(plan, cms))
     # saved at once: every later use reads the results instead of sending again
-    results = _stage(publish.deliver_outbox(box, send_fn or publish.accept_all_sender, live=live))
+    results = _stage(publish.deliver_outbox(box, send_fn or publish.accept_all_sender, live=live, max_rate_per_s=rate))
     return publish.apply_write_results(master, plan, box, results, live)
 
 
-def metadata_refresh(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def metadata_refresh(spark: SparkSession, root: str, work_dir: str | None = None,
+                     stop_if_invalid: bool = False) -> DataFrame:
     """The whole metadata job, from menus and crawl exports to an outbox of patched documents.
 
     Every stage writes its result as a snapshot under ``work_dir`` (by default
     a folder named after the input files under the shared checkpoint folder), so
     changed input starts anew, and a rerun starts from the last committed snapshot, so a stopped run resumes
     where it stopped and never calls a stage twice.  Model replies are read
-    from the recorded reply table.
+    from the recorded reply table.  The success and error logs are saved beside
+    the outbox.  With ``stop_if_invalid`` the run ends with ``ValidationFailed``,
+    after saving the review sample, when any proposal breaks a rule.
     """
-    from ..session import checkpoint_dir
-    from ..sources.tables import read_snapshot, tables_version, write_snapshot
-
     if work_dir is None:
         tag = tables_version(spark, root, ["crawl_exports", "nav_menus", "cms_resources", "shop_languages", "model_replies"])
         work_dir = f"{checkpoint_dir(spark).rstrip('/')}/metadata_refresh/{tag}"
@@ -237,8 +252,14 @@ def metadata_refresh(spark: SparkSession, root: str, work_dir: str | None = None
     m = stage("category_pages", lambda: generate.resolve_ai_pages(m, replies))
     checked = stage("validated", lambda: validate.validate(m))
     stage("review_sample", lambda: validate.review_sample(checked).coalesce(1))
+    if stop_if_invalid:
+        validate.check_run(checked)
     plan = stage("plan", lambda: publish.plan_writes(m, publish.cms_slugs(cms)))
-    return stage("outbox", lambda: publish.publish_outbox(plan, cms))
+    box = stage("outbox", lambda: publish.publish_outbox(plan, cms))
+    logs = publish.write_logs(plan, box)
+    for log in ("ok", "error"):
+        stage(f"log_{log}", lambda: logs.where(F.col("log") == log))
+    return box
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----

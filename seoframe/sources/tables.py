@@ -127,10 +127,3 @@ def current_snapshot(spark: SparkSession, base: str) -> str | None:
 def read_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
     snap = current_snapshot(spark, base)
     return spark.read.parquet(snap) if snap else None
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Interchange CSV that survives quotes, newlines and surrounding spaces."""
-    (df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
