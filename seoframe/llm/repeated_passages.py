@@ -1,8 +1,9 @@
 """Remove passages that repeat across documents, sentence by sentence.
 
-Every run of consecutive sentences that reaches a number of words is hashed.
-A hash that occurs again anywhere in the corpus is a repeated passage: its
-first occurrence stays, and sentences covered by any later one go.
+The shortest runs of consecutive sentences that reach a number of words are
+hashed, from each sentence on and up to each sentence; every longer run is
+made of these.  A hash that occurs again anywhere in the corpus is a repeated
+passage: its first occurrence stays, and sentences covered by any later one go.
 """
 
 from __future__ import annotations
@@ -37,15 +38,32 @@ def sentences(texts: pa.Array) -> Words:
     return found._replace(hashes=fingerprints(found.data, begin, end), begin=begin, end=end, first=first)
 
 
+def _shortest(words: np.ndarray, borders: np.ndarray, least_units: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(begin, end) of the shortest long-enough run from each border on and of that up to each border.
+
+    Together they cover every longer run, to its last sentence.  ``words``
+    counts the words before each unit and ``borders`` are those where runs may
+    begin and end, both with one more entry for the end.
+    """
+    count = words[borders]
+    place = np.arange(len(borders))
+    after = np.maximum(np.searchsorted(count, count + least_words), np.searchsorted(borders, borders + least_units))
+    before = np.minimum(np.searchsorted(count, count - least_words, "right"),
+                        np.searchsorted(borders, borders - least_units, "right")) - 1
+    ahead, back = after < len(borders), before >= 0
+    back[back] = after[before[back]] != place[back]  # the others are there already
+    return (borders[np.concatenate([place[ahead], before[back]])], borders[np.concatenate([after[ahead], place[back]])])
+
+
 def _runs(found: Words, least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first, last sentence) of the shortest long-enough run from each sentence on."""
+    """(hash, first, last sentence) of the shortest long-enough runs from each sentence on and up to each sentence."""
     n = len(found.hashes)
     spaces = np.concatenate([[0], np.cumsum(_WHITE[found.data])])
     words = np.concatenate([[0], np.cumsum(spaces[found.end] - spaces[found.begin] + 1)])
-    first = np.arange(n)
-    after = np.maximum(np.searchsorted(words, words[:-1] + least_words), first + least_sentences)
-    doc_end = np.repeat(found.first[1:], np.diff(found.first))
-    first, after = first[after <= doc_end], after[after <= doc_end]
+    first, after = _shortest(words, np.arange(n + 1), least_sentences, least_words)
+    doc = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+    inside = doc[first] == doc[after - 1]
+    first, after = first[inside], after[inside]
     # a run's hash is a difference of prefix sums, shifted back to the run's start
     with np.errstate(over="ignore"):
         one = np.ones(1, np.uint64)
