@@ -180,12 +180,38 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["shape", "before", "after", "kind", "tags"])
 
 
+def _with_pattern(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, _ANY).to_numpy(zero_copy_only=False)
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in text_pieces(batches):
+        found = int(_with_pattern(piece.column("text")).sum())
+        yield pa.RecordBatch.from_arrays([pa.array([found]), pa.array([len(piece) - found])], ["found", "other"])
+
+
 def learn_secrets(docs: DataFrame, most_texts: int = 10_000, id_col: str = "doc_id", text_col: str = "text") -> Field | None:
-    """Learns from about ``most_texts`` texts at most, chosen by the hash of their id; None if no secret is among them."""
-    share = min(1.0, most_texts / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64(docs[id_col]), F.lit(1_000_003)) < int(share * 1_000_003) + 1)
+    """Learns from a bounded number of texts, chosen by hash; None if no text has a secret.
+
+    These are about ``most_texts`` texts without a pattern match and a tenth as
+    many with one, or all there are, so that rare secrets are learnt as well.
+    """
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    texts = docs.select(text.alias("text"), F.pmod(F.xxhash64(docs[id_col], text), F.lit(1_000_003)).alias("draw"))
+    counts = texts.select("text").mapInArrow(_count_texts, "found long, other long").agg(F.sum("found"), F.sum("other")).first()
+    with_match, without = (int(min(1.0, most / max(n or 0, 1)) * 1_000_003) + 1
+                           for most, n in zip((most_texts // 10, most_texts), counts))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = []
+        for piece in text_pieces(batches):
+            limit = np.where(_with_pattern(piece.column("text")), with_match, without)
+            chosen.append(piece.filter(pa.array(piece.column("draw").to_numpy() < limit)))
+        if chosen:  # few texts of each piece, so they are put together
+            yield from _windows(iter(pa.Table.from_batches(chosen).combine_chunks().to_batches()))
+
     lists = ", ".join(f"{c} array<int>" for c in ("shape", "before", "after", "kind", "tags"))
-    rows = chosen.select(F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text")).mapInArrow(_windows, lists).toArrow()
+    rows = texts.mapInArrow(windows, lists).toArrow()
     if not rows.num_rows:
         return None
     *features, tags = (np.array(c.combine_chunks().flatten()).reshape(-1, _WINDOW) for c in rows.columns)
