@@ -27,22 +27,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "seofr
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder shared by the driver and all executors for checkpoints and intermediate tables.
 
-    On a cluster this setting names shared storage and is always used as is.
-    Only when it is unset (a local test session) is a fresh folder made and
-    recorded in the session, so later calls see the same folder.
+    This is the setting ``spark.checkpoint.dir``.  Where it is unset, a folder
+    given to the context before counts; a local session else gets a new one,
+    which the context remembers.
     """
-    conf = spark.conf
-    current = conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not spark.sparkContext.master.split("[")[0] == "local":
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder and not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    if not folder and not context.getCheckpointDir():
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        current = tempfile.mkdtemp(prefix="seoframe-ckpt-")
-        conf.set("spark.checkpoint.dir", current)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="seoframe-ckpt-"))
+    return folder or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
