@@ -58,8 +58,9 @@ def fingerprints(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
     return out
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, keep_case: bool = False) -> Words:
-    """Splits texts, with A-Z in lower case unless ``keep_case``, at the separator bytes; null texts have no words."""
+def text_bytes(texts: pa.Array, keep_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, A-Z in lower case unless ``keep_case`` and padded with 8 zero bytes, and where each
+    text begins, with the end of the last one (for no texts just 0)."""
     texts = texts.cast(pa.large_string()) if not pa.types.is_large_string(texts.type) else texts
     n = len(texts)
     if texts.null_count:
@@ -71,16 +72,23 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, keep_case: boo
     if high > low:
         raw = np.frombuffer(data_buffer, np.uint8)[low:high]
         data[:-8] = raw if keep_case else _LOWER[raw]
-    text_begin = offsets - low if n else np.zeros(1, np.int64)
+    return data, offsets - low if n else np.zeros(1, np.int64)
+
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, keep_case: bool = False) -> Words:
+    """Splits texts, with A-Z in lower case unless ``keep_case``, at the separator bytes; null texts have no words."""
+    n = len(texts)
+    data, text_begin = text_bytes(texts, keep_case)
+    size = len(data) - 8
     in_word = np.ones(256, bool)
     in_word[list(separators)] = False
     inside = np.zeros(len(data) + 1, np.int8)
-    inside[1:-8] = in_word[data[:-8]] if high > low else 0
+    inside[1:-8] = in_word[data[:-8]] if size else 0
     # a text border always splits words, even where no separator byte stands there
     step = inside[1:] - inside[:-1]
     begin, end = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
     inner = text_begin[1:-1]
-    inner = np.unique(inner[(inner > 0) & (inner < high - low)])
+    inner = np.unique(inner[(inner > 0) & (inner < size)])
     joined = inner[(inside[inner] == 1) & (inside[inner + 1] == 1)] if len(inner) else inner
     if len(joined):
         begin, end = np.sort(np.concatenate([begin, joined])), np.sort(np.concatenate([end, joined]))
