@@ -7,6 +7,10 @@ projections so the nested ``when`` trees stay small.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -169,3 +173,21 @@ def has_issue(issue, *codes: str) -> Column:
     """True when the comma-joined issue list holds any of ``codes``."""
     arr = F.split(F.coalesce(_c(issue), F.lit("")), ",")
     return F.arrays_overlap(arr, F.array(*[F.lit(c) for c in codes]))
+
+
+@cache
+def _unaccented() -> tuple[str, str]:
+    """Characters that consist of one character and combining marks, and those characters in the same order."""
+    bases = {}
+    for char in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.decomposition(char)[:1] not in ("", "<"):
+            plain = [c for c in unicodedata.normalize("NFD", char) if not unicodedata.category(c).startswith("M")]
+            if len(plain) == 1 and plain[0] != char:
+                bases[char] = plain[0]
+    return "".join(bases), "".join(bases.values())
+
+
+def plain_words(text) -> Column:
+    """Words of a text in lower case without accents: runs of letters and digits; NULL has none."""
+    plain = F.regexp_replace(F.translate(F.lower(_c(text)), *_unaccented()), r"\p{M}+", "")
+    return F.filter(F.split(F.coalesce(plain, F.lit("")), r"[^\p{L}\p{Nd}]+"), lambda word: word != "")

@@ -2,16 +2,15 @@
 
 The current page table keeps the latest fetch per URL.  Title, description,
 ``<head>`` and ``<img>`` checks are native regular expressions over the HTML
-after comments and script bodies are removed; only entity decoding (a small
-pandas UDF) and structured-data extraction (a tokenizer walk per page in
-``mapInPandas``) run Python.
+after comments and script bodies are removed; only entity decoding and
+structured-data extraction (a tokenizer walk per page) run Python, as pandas
+UDFs.  All audits start from these facts instead of the HTML.
 """
 
 from __future__ import annotations
 
 import html as htmllib
 import json
-from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -60,9 +59,9 @@ def merge_crawl_fetches(spark, new_fetches: DataFrame, base: str) -> DataFrame:
 
 
 def current_pages(crawl_pages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Latest fetch per URL, kept when it answered 200 with HTML, with its audit page type."""
+    """Facts of each URL whose latest fetch answered 200 with HTML."""
     cur = latest_fetches(crawl_pages).filter((F.col("http_status") == 200) & F.col("html").isNotNull())
-    return cur.select("page_url", "html", page_type(url_path("page_url"), settings).alias("page_type"))
+    return page_facts(cur.select("page_url", "html"), settings).select("page_url", "facts.*")
 
 
 @F.pandas_udf(T.StringType())
@@ -87,39 +86,37 @@ def _has_attr(tag, name):
     return tag.rlike(rf"(?is)\s{name}(\s*=|[\s/>]|$)")
 
 
-def page_metadata(pages: DataFrame) -> DataFrame:
-    """Decoded, stripped title and description of each current page ('' when missing)."""
-    clean = _clean(F.col("html"))
-    title_raw = F.regexp_extract(clean, r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1)
+def _title_and_description(html) -> tuple:
+    """Title and description as written in a page, NULL when missing."""
+    clean = _clean(html)
+    title = F.regexp_extract(clean, r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1)
     has_title = clean.rlike(r"(?is)<title\b[^>]*>.*?</title\s*>")
     metas = F.regexp_extract_all(clean, F.lit(r"(?is)<meta\b[^>]*>"), 0)
     desc = F.filter(metas, lambda m: F.coalesce(F.lower(_attr(m, "name")) == "description", F.lit(False)))
-    meta_raw = F.try_element_at(F.transform(desc, lambda m: F.coalesce(_attr(m, "content"), F.lit(""))), F.lit(1))
-    ensure_python_workers(pages.sparkSession)
-    staged = pages.select("page_url", "page_type",
-                          F.when(has_title, title_raw).alias("_t"), meta_raw.alias("_m"))
-    return staged.select(
-        "page_url", "page_type",
-        F.coalesce(py_strip(html_unescape("_t")), F.lit("")).alias("title"),
-        F.coalesce(py_strip(html_unescape("_m")), F.lit("")).alias("meta_description"),
-    )
+    content = F.transform(desc, lambda m: F.coalesce(_attr(m, "content"), F.lit("")))
+    return F.when(has_title, title), F.try_element_at(content, F.lit(1))
 
 
-def detect_issues(meta: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def issue_codes(settings: Settings = DEFAULT):
+    """The issues of a page's title and description."""
     t, m = F.length("title"), F.length("meta_description")
-    codes = F.array(
+    return F.array_compact(F.array(
         F.when(t == 0, F.lit("missing_title")),
         F.when((t > 0) & (t < settings.title_min), F.lit("title_too_short")),
         F.when(t > settings.title_max, F.lit("title_too_long")),
         F.when(m == 0, F.lit("missing_meta")),
         F.when((m > 0) & (m < settings.meta_min), F.lit("meta_too_short")),
         F.when(m > settings.meta_max, F.lit("meta_too_long")),
-    )
-    return meta.select("page_url", F.explode(F.array_compact(codes)).alias("issue"), "title", "meta_description")
+    ))
+
+
+def detect_issues(facts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    return facts.select("page_url", F.explode(issue_codes(settings)).alias("issue"), "title", "meta_description")
 
 
-def head_resources(pages: DataFrame) -> DataFrame:
-    no_comments = F.regexp_replace(F.col("html"), COMMENTS, "")
+def _head(html):
+    """Stylesheets, scripts and fonts of a page's head that delay its display, and outdated libraries."""
+    no_comments = F.regexp_replace(html, COMMENTS, "")
     head = F.regexp_replace(F.regexp_extract(no_comments, r"(?is)^(.*?)(?:</head\s*>|<body\b|$)", 1),
                             SCRIPT_BODIES, "$1$2")
     links = F.regexp_extract_all(head, F.lit(r"(?is)<link\b[^>]*>"), 0)
@@ -132,43 +129,44 @@ def head_resources(pages: DataFrame) -> DataFrame:
         F.when(F.exists(srcs, lambda x: F.coalesce(x.endswith("/analytics.js"), F.lit(False))), F.lit("old_analytics")),
         F.when(F.exists(srcs, lambda x: F.coalesce(x.contains("jquery-1."), F.lit(False))), F.lit("old_jquery")),
     ))
-    staged = pages.select("page_url", F.size(css).alias("n_css"), F.size(blocking_js).alias("n_js_blocking"),
-                          F.size(fonts).alias("n_blocking_fonts"), F.array_sort(legacy).alias("legacy"))
-    return staged.select("page_url", F.col("n_css").cast("int"), F.col("n_js_blocking").cast("int"),
-                         (F.col("n_css") + F.col("n_js_blocking")).cast("int").alias("n_blocking"),
-                         F.col("n_blocking_fonts").cast("int"), "legacy")
-
-
-def image_audit(pages: DataFrame) -> DataFrame:
-    body = F.regexp_extract(_clean(F.col("html")), r"(?is)<body\b[^>]*>(.*)$", 1)
-    imgs = pages.select("page_url", F.posexplode(F.regexp_extract_all(body, F.lit(r"(?is)<img\b[^>]*>"), 0)).alias("pos", "tag"))
-    tag = F.col("tag")
-    bg = F.regexp_extract(F.coalesce(_attr(tag, "style"), F.lit("")),
-                          r"(?i)background-image\s*:\s*url\(\s*['\"]?([^'\")]+?)['\"]?\s*\)", 1)
-    staged = imgs.select("page_url", (F.col("pos") + 1).cast("int").alias("img_ord"),
-                         _attr(tag, "src").alias("src"), bg.alias("_bg"),
-                         _has_attr(tag, "width").alias("_w"), _has_attr(tag, "height").alias("_h"),
-                         _has_attr(tag, "srcset").alias("_srcset"))
-    placeholder = F.coalesce(F.col("src").endswith(".gif"), F.lit(False)) & (F.col("_bg") != "")
-    real = F.when(placeholder, F.col("_bg")).otherwise(F.col("src"))
-    flags = F.array_compact(F.array(
-        F.when(~F.coalesce(real.endswith(".webp"), F.lit(False)), F.lit("not_webp")),
-        F.when(~(F.col("_w") & F.col("_h")), F.lit("no_dimensions")),
-        F.when(~F.col("_srcset"), F.lit("no_srcset")),
-        F.when(placeholder, F.lit("placeholder")),
-    ))
-    return staged.select("page_url", "img_ord", "src", real.alias("real_src"), F.array_sort(flags).alias("flags"))
+    return F.struct(
+        F.size(css).cast("int").alias("n_css"), F.size(blocking_js).cast("int").alias("n_js_blocking"),
+        (F.size(css) + F.size(blocking_js)).cast("int").alias("n_blocking"),
+        F.size(fonts).cast("int").alias("n_blocking_fonts"), F.array_sort(legacy).alias("legacy"))
+
+
+def head_resources(facts: DataFrame) -> DataFrame:
+    return facts.select("page_url", "head.*")
+
+
+def _images(html):
+    """Every image of a page's body with its real source and what is wrong with it."""
+    body = F.regexp_extract(_clean(html), r"(?is)<body\b[^>]*>(.*)$", 1)
+
+    def image(tag, place):
+        background = F.regexp_extract(F.coalesce(_attr(tag, "style"), F.lit("")),
+                                      r"(?i)background-image\s*:\s*url\(\s*['\"]?([^'\")]+?)['\"]?\s*\)", 1)
+        src = _attr(tag, "src")
+        placeholder = F.coalesce(src.endswith(".gif"), F.lit(False)) & (background != "")
+        real = F.when(placeholder, background).otherwise(src)
+        flags = F.array_compact(F.array(
+            F.when(~F.coalesce(real.endswith(".webp"), F.lit(False)), F.lit("not_webp")),
+            F.when(~(_has_attr(tag, "width") & _has_attr(tag, "height")), F.lit("no_dimensions")),
+            F.when(~_has_attr(tag, "srcset"), F.lit("no_srcset")),
+            F.when(placeholder, F.lit("placeholder"))))
+        return F.struct((place + 1).cast("int").alias("img_ord"), src.alias("src"), real.alias("real_src"),
+                        F.array_sort(flags).alias("flags"))
+
+    return F.transform(F.regexp_extract_all(body, F.lit(r"(?is)<img\b[^>]*>"), 0), image)
+
+
+def image_audit(facts: DataFrame) -> DataFrame:
+    return facts.select("page_url", F.inline("images"))
 
 
 # ---- structured data ----
 
-ENTITY_SCHEMA = T.StructType([
-    T.StructField("page_url", T.StringType()),
-    T.StructField("entity_ord", T.IntegerType()),
-    T.StructField("format", T.StringType()),
-    T.StructField("type", T.StringType()),
-    T.StructField("props", T.MapType(T.StringType(), T.StringType())),
-])
+ENTITIES = "array<struct<entity_ord: int, format: string, type: string, props: map<string, string>>>"
 
 
 def _flatten_json(value, prefix: str, out: dict, top: bool) -> None:
@@ -217,7 +215,7 @@ def _microdata_props(scope: H.Node, prefix: str, out: dict) -> None:
             _microdata_props(child, prefix, out)
 
 
-def page_entities(page_url: str, html: str) -> list[tuple]:
+def page_entities(html: str) -> list[dict]:
     """JSON-LD and Microdata entities of one page, in the order of their opening tags."""
     root = H.parse(html)
     found = []  # (pos, sub, format, type, props)
@@ -240,19 +238,34 @@ def page_entities(page_url: str, html: str) -> list[tuple]:
             typ = itemtype.rstrip("/").rsplit("/", 1)[-1] if itemtype else None
             found.append((el.pos, 0, "microdata", typ, props))
     found.sort(key=lambda x: (x[0], x[1]))
-    return [(page_url, n, f, t, p) for n, (_, _, f, t, p) in enumerate(found, 1)]
+    return [{"entity_ord": n, "format": f, "type": t, "props": p} for n, (_, _, f, t, p) in enumerate(found, 1)]
+
 
+@F.pandas_udf(T.StringType())
+def _entities_json(html: pd.Series) -> pd.Series:
+    return html.map(lambda page: None if page is None else json.dumps(page_entities(page)))
+
+
+def extract_entities(facts: DataFrame) -> DataFrame:
+    return facts.select("page_url", F.inline("entities"))
 
-def extract_entities(pages: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for url, html in zip(pdf["page_url"], pdf["html"]):
-                rows.extend(page_entities(url, html))
-            yield pd.DataFrame(rows, columns=ENTITY_SCHEMA.fieldNames())
 
+def page_facts(pages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """All that the audits need to know about each page, so that its HTML is read once.
+
+    Adds the struct ``facts``: page_type, title and meta_description ('' when
+    missing), head, images and entities.  It is null where ``html`` is.
+    """
     ensure_python_workers(pages.sparkSession)
-    return pages.select("page_url", "html").mapInPandas(run, ENTITY_SCHEMA)
+    title, description = _title_and_description(F.col("html"))
+    staged = pages.select("*", title.alias("_title"), description.alias("_description"), _head(F.col("html")).alias("_head"),
+                          _images(F.col("html")).alias("_images"), _entities_json("html").alias("_entities"))
+    text = lambda c: F.coalesce(py_strip(html_unescape(c)), F.lit(""))
+    facts = F.struct(
+        page_type(url_path("page_url"), settings).alias("page_type"), text("_title").alias("title"),
+        text("_description").alias("meta_description"), F.col("_head").alias("head"), F.col("_images").alias("images"),
+        F.from_json("_entities", ENTITIES).alias("entities"))
+    return staged.select(*pages.columns, F.when(F.col("html").isNotNull(), facts).alias("facts"))
 
 
 def with_page_type(entities: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

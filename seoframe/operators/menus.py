@@ -116,15 +116,21 @@ def labelled_nodes(nodes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def _lookup_entries(menus: DataFrame, settings: Settings) -> DataFrame:
+    nodes = labelled_nodes(menu_nodes(menus, settings), settings)
+    best = F.max_by(F.struct("label", F.col("menu").alias("type"), "own_label"), F.col("node_ord"))
+    return nodes.groupBy("lang", "url_norm").agg(best.alias("w")).select("lang", "url_norm", "w.*")
+
+
 def category_lookup(menus: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One label per (lang, url_norm); the later entry wins, places after categories."""
-    nodes = labelled_nodes(menu_nodes(menus, settings), settings)
-    best = F.max_by(F.struct("label", F.col("menu").alias("type")), F.col("node_ord"))
-    return (
-        nodes.groupBy("lang", "url_norm")
-        .agg(best.alias("w"))
-        .select("lang", "url_norm", "w.label", "w.type")
-    )
+    return _lookup_entries(menus, settings).select("lang", "url_norm", "label", "type")
+
+
+def category_names(menus: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The categories of the lookup with their own label, without those of the categories above them."""
+    return _lookup_entries(menus, settings).where("type = 'category'").select(
+        "lang", "url_norm", F.col("own_label").alias("label"))
 
 
 def category_tree_closure(menus: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..functions.ordering import global_row_number
+from ..functions.dates import utc_date
 from ..functions.urls import last_segment, url_lang, url_norm, url_path, url_type
 
 
@@ -27,7 +28,7 @@ def _period(c, start, end):
 
 def landing_page_report(sessions_full: DataFrame, by_page: DataFrame, start: str, end: str) -> DataFrame:
     s = (sessions_full.filter((F.col("segment") == "Ecommerce") & F.col("landing_page").isNotNull()
-                              & F.to_date("session_start").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+                              & utc_date("session_start").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
          .groupBy(_norm("landing_page").alias("url_norm"))
          .agg(F.count(F.lit(1)).alias("sessions"), F.count_if("engaged").alias("engaged_sessions"),
               F.sum("revenue").alias("revenue")))

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
-from ..functions.urls import is_blog
+from ..functions.urls import is_blog, url_path, url_type
+from ..sources.versioned import VersionedTable
+from .heavy_hitters import heaviest
 
 KEY = ("day", "page_url", "query", "country", "device", "search_type")
 FACT_COLUMNS = KEY + ("clicks", "impressions", "position", "ctr", "exported_at")
@@ -32,22 +34,14 @@ def upsert_search_stats(exports: DataFrame) -> DataFrame:
             .select(*FACT_COLUMNS))
 
 
-def merge_search_facts(spark, new_exports: DataFrame, path: str) -> DataFrame:
-    """Merge an export into the fact table partitioned by day; only touched days are rewritten."""
-    from ..session import checkpoint_dir
-    from ..sources.tables import path_exists
-
+def merge_search_facts(table: VersionedTable, new_exports: DataFrame) -> None:
+    """Merges an export into the saved fact table, which is split by day; only days of the export are rewritten."""
     cols = list(KEY) + ["clicks", "impressions", "position", "exported_at"]
-    if path_exists(spark, path):
-        days = new_exports.select("day").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(days), "day", "left_semi").select(*cols)
-        checkpoint_dir(spark)
-        out = upsert_search_stats(stored.unionByName(new_exports.select(*cols))).checkpoint(eager=True)
-    else:
-        out = upsert_search_stats(new_exports.select(*cols))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-    return spark.read.parquet(path)
+    new = new_exports.select(*cols)
+    days = [row.day for row in new.select("day").distinct().collect()]  # one per calendar day
+    stored = table.read(days)
+    facts = upsert_search_stats(new if stored is None else new.unionByName(stored.select(*cols)))
+    table.replace(facts, days)
 
 
 def web_rows(facts: DataFrame, settings: Settings = DEFAULT, drop_blog: bool = True) -> DataFrame:
@@ -175,8 +169,8 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, name: str) -> DataFra
     return df.join(ranks, [group, value], "left")
 
 
-def search_opportunities(by_page: DataFrame, profile: DataFrame) -> DataFrame:
-    pages = by_page.join(profile.select(F.col("url").alias("page_url"), "url_type"), "page_url", "left")
+def search_opportunities(by_page: DataFrame) -> DataFrame:
+    pages = by_page.withColumn("url_type", url_type(url_path("page_url")))
     total = by_page.agg(F.sum("clicks")).scalar()
     flag = (
         F.when((F.col("impressions") >= 100) & (F.col("ctr") < 0.01), F.lit("low_ctr"))
@@ -207,11 +201,6 @@ def expected_ctr_model(facts: DataFrame, train: tuple[str, str] = ("2026-01-01",
 
 
 def top_queries(facts: DataFrame, k: int = 100) -> DataFrame:
-    """Heaviest web queries by clicks over the whole history.
-
-    Totals are built with partial aggregation (one row per query per task
-    before the shuffle) and only the top k rows reach the driver's result.
-    """
-    rows = facts.filter((F.col("search_type") == "web") & F.col("query").isNotNull())
-    return (rows.groupBy("query").agg(F.sum("clicks").cast("double").alias("clicks_est"))
-            .orderBy(F.desc("clicks_est"), F.asc("query")).limit(k))
+    """Web queries with most clicks over the whole history, estimated without a total for each query."""
+    rows = facts.filter(F.col("search_type") == "web").select("query", F.col("clicks").alias("clicks_est"))
+    return heaviest(rows, "query", "clicks_est", k)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
+from ..functions.dates import between_days, utc_date
 from ..functions.urls import segment
-from ..session import checkpoint_dir
 
 EVENT_COLUMNS = ("event_id", "user_id", "ts", "first_received_at", "event_date", "event_name", "page_url",
                  "source", "medium", "device", "browser", "country", "city", "item_id", "quantity", "revenue")
@@ -35,33 +35,10 @@ def dedup_events(raw: DataFrame) -> DataFrame:
     return (raw.groupBy("event_id")
             .agg(keep.alias("e"), F.min("received_at").alias("first_received_at"))
             .select("event_id", "e.*", "first_received_at")
-            .withColumn("event_date", F.to_date("ts"))
+            .withColumn("event_date", utc_date("ts"))
             .select(*EVENT_COLUMNS))
 
 
-def merge_event_table(spark, new_rows: DataFrame, path: str) -> DataFrame:
-    """Upsert cleaned events into a table partitioned by ``event_date``; reloads add nothing.
-
-    Only the dates present in ``new_rows`` are rewritten (dynamic partition
-    overwrite), each from the union of its stored and new rows.
-    """
-    from ..sources.tables import path_exists
-
-    if path_exists(spark, path):
-        dates = new_rows.select("event_date").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(dates), "event_date", "left_semi")
-        merged = stored.select(*EVENT_COLUMNS).withColumnRenamed("first_received_at", "received_at") \
-            .unionByName(new_rows.select(*EVENT_COLUMNS).withColumnRenamed("first_received_at", "received_at"))
-        # materialise in the shared checkpoint folder before overwriting what it was read from
-        checkpoint_dir(spark)
-        out = dedup_events(merged.drop("event_date")).checkpoint(eager=True)
-    else:
-        out = new_rows
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
-    return spark.read.parquet(path)
-
-
 def _micros(c):
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)
 
@@ -69,7 +46,7 @@ def _micros(c):
 def assign_sessions(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Adds ``session_start`` to each event: a new session starts after more than the gap."""
     gap = settings.session_gap_s * 1_000_000
-    ev = events.withColumn("_chunk", F.to_date("ts"))
+    ev = events.withColumn("_chunk", utc_date("ts"))
     w = Window.partitionBy("user_id", "_chunk").orderBy("ts", "event_id")
     ev = ev.withColumn("_prev", F.lag("ts").over(w))
     ev = ev.withColumn("_local_start",
@@ -120,18 +97,9 @@ def sessionize(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return sessions_from_events(assign_sessions(events, settings), settings).select(*SESSION_COLUMNS)
 
 
-def ecommerce_events(events: DataFrame, sessions: DataFrame | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """Events of Ecommerce sessions (sessions are derived from ``events`` unless given)."""
-    sessioned = assign_sessions(events, settings)
-    if sessions is None:
-        sessions = sessions_from_events(sessioned, settings)
-    keys = sessions.filter(F.col("segment") == "Ecommerce").select("user_id", "session_start")
-    return sessioned.join(keys, ["user_id", "session_start"], "left_semi")
-
-
 def in_period(c, start: str, end: str):
-    d = F.to_date(c) if not isinstance(c, str) else F.to_date(F.col(c))
-    return d.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    """Whether a timestamp's UTC day lies in the period."""
+    return between_days(utc_date(c), start, end)
 
 
 def audience_kpis(sessions: DataFrame, start: str, end: str) -> DataFrame:
@@ -228,11 +196,15 @@ def traffic_breakdown(sessions: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
-def bot_sessions(sessions_full: DataFrame) -> DataFrame:
-    """Flags the one-event, direct, desktop Chrome first-visit signature."""
+def is_bot_session():
+    """The bots' signature: a direct first visit of no duration in Chrome on a desktop."""
     sig = ((F.col("source") == "(direct)") & (F.col("device") == "desktop") & (F.col("browser") == "Chrome")
            & (F.col("duration_s") < 1) & F.col("all_first_visit"))
-    return sessions_full.select("user_id", "session_start", F.coalesce(sig, F.lit(False)).alias("is_bot"))
+    return F.coalesce(sig, F.lit(False))
+
+
+def bot_sessions(sessions_full: DataFrame) -> DataFrame:
+    return sessions_full.select("user_id", "session_start", is_bot_session().alias("is_bot"))
 
 
 def _median(c):
@@ -241,7 +213,7 @@ def _median(c):
 
 def daily_new_users(sessions: DataFrame) -> DataFrame:
     """New users per day over every day from the first to the last session day (zeros kept)."""
-    ecom = sessions.filter(F.col("segment") == "Ecommerce").withColumn("day", F.to_date("session_start"))
+    ecom = sessions.filter(F.col("segment") == "Ecommerce").withColumn("day", utc_date("session_start"))
     per_day = ecom.groupBy("day").agg(F.count_distinct(F.when(F.col("is_new"), F.col("user_id"))).alias("new_users"))
     span = ecom.agg(F.min("day").alias("a"), F.max("day").alias("b"))
     days = span.select(F.explode(F.sequence("a", "b")).alias("day"))
@@ -260,7 +232,7 @@ def traffic_spikes(sessions: DataFrame, ecom_events: DataFrame, k: float = 3.0)
         F.min("day").alias("start_day"), F.max("day").alias("end_day"),
         F.count(F.lit(1)).cast("int").alias("n_days"), F.sum("new_users").cast("bigint").alias("new_users"))
     rev_day = (ecom_events.filter(F.col("event_name") == "purchase")
-               .groupBy(F.to_date("ts").alias("day"))
+               .groupBy(utc_date("ts").alias("day"))
                .agg(F.sum(F.coalesce("revenue", F.lit(0))).alias("rev")))
     run_days = runs.select("start_day", F.explode(F.sequence("start_day", "end_day")).alias("day"))
     rev = run_days.join(rev_day, "day", "left").groupBy("start_day").agg(F.sum("rev").alias("revenue"))
@@ -272,7 +244,7 @@ def traffic_spikes(sessions: DataFrame, ecom_events: DataFrame, k: float = 3.0)
 def spike_profile(sessions: DataFrame, spikes: DataFrame) -> DataFrame:
     """Share of each dimension value inside spike days against outside them."""
     days = spikes.select(F.explode(F.sequence("start_day", "end_day")).alias("_day")).distinct()
-    ecom = sessions.filter(F.col("segment") == "Ecommerce").withColumn("_day", F.to_date("session_start"))
+    ecom = sessions.filter(F.col("segment") == "Ecommerce").withColumn("_day", utc_date("session_start"))
     # spike days are a handful of calendar days: bounded, so broadcast
     marked = ecom.join(F.broadcast(days.withColumn("_in", F.lit(True))), "_day", "left") \
         .withColumn("_in", F.coalesce("_in", F.lit(False)))
@@ -289,26 +261,30 @@ def spike_profile(sessions: DataFrame, spikes: DataFrame) -> DataFrame:
     )
 
 
-def daily_traffic(sessions: DataFrame, ecom_events: DataFrame, start: str, end: str) -> DataFrame:
-    """Per-day traffic and e-commerce totals over every day of [start, end] (zeros kept)."""
-    days = sessions.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
-    s = (sessions.filter(F.col("segment") == "Ecommerce").withColumn("day", F.to_date("session_start"))
-         .groupBy("day").agg(
-             F.count(F.lit(1)).alias("sessions"),
-             F.count_distinct("user_id").alias("users"),
-             F.count_distinct(F.when(F.col("is_new"), F.col("user_id"))).alias("new_users"),
-             F.count_if("engaged").alias("engaged_sessions")))
+def traffic_by_day(sessions: DataFrame, ecom_events: DataFrame) -> DataFrame:
+    """Traffic and e-commerce totals of each day with Ecommerce sessions or events."""
+    s = (sessions.filter(F.col("segment") == "Ecommerce").groupBy(utc_date("session_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct(F.when(F.col("is_new"), F.col("user_id"))).alias("new_users"),
+        F.count_if("engaged").alias("engaged_sessions")))
     is_purchase = F.col("event_name") == "purchase"
-    e = ecom_events.withColumn("day", F.to_date("ts")).groupBy("day").agg(
+    e = ecom_events.groupBy(utc_date("ts").alias("day")).agg(
         F.sum(F.when(is_purchase, F.coalesce("revenue", F.lit(0)))).alias("revenue"),
         F.sum(F.when(is_purchase, F.coalesce("quantity", F.lit(0)))).alias("items_purchased"),
         F.count_if(F.col("event_name") == "view_item").alias("items_viewed"),
         F.count_if(F.col("event_name") == "add_to_cart").alias("items_added"))
-    out = days.join(s, "day", "left").join(e, "day", "left")
     z = lambda c, t="bigint": F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
-    return out.select("day", z("sessions"), z("users"), z("new_users"), z("engaged_sessions"),
-                      z("revenue", "decimal(18,2)"), z("items_purchased"), z("items_viewed"), z("items_added"))
+    return s.join(e, "day", "full").select(
+        "day", z("sessions"), z("users"), z("new_users"), z("engaged_sessions"),
+        z("revenue", "decimal(18,2)"), z("items_purchased"), z("items_viewed"), z("items_added"))
+
+
+def every_day(by_day: DataFrame, start: str, end: str) -> DataFrame:
+    """One row for each day of the period; days without data count 0."""
+    days = by_day.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
+    return days.join(by_day, "day", "left").fillna(0)
 
 
 def approx_distinct_users(events: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
+from ..functions.dates import between_days, utc_date
 from ..functions.urls import page_type, url_path
 
 # (good_max, poor_min) per metric for real-user data; milliseconds, CLS unitless
@@ -53,13 +54,22 @@ def rating(metric_col, value_col, thresholds: dict, score_limits=None):
     return expr
 
 
+def _recent_field_samples(vitals: DataFrame, as_of: str, days: int) -> DataFrame:
+    start = dt.date.fromisoformat(as_of) - dt.timedelta(days=days - 1)
+    return vitals.filter((F.col("source") == "field") & F.col("value").isNotNull()
+                         & between_days(utc_date("measured_at"), start.isoformat(), as_of))
+
+
+def slow_pages(vitals: DataFrame, as_of: str = "2026-06-30", days: int = 28,
+               thresholds: dict = FIELD_THRESHOLDS) -> DataFrame:
+    """Pages and metrics whose real-user speed isn't good on some device."""
+    p = exact_percentile(_recent_field_samples(vitals, as_of, days), ["page_url", "device", "metric"], "value", 0.75, "p75")
+    return p.where(rating(F.col("metric"), F.col("p75"), thresholds) != "good").select("page_url", "metric").distinct()
+
+
 def field_vitals(vitals: DataFrame, as_of: str = "2026-06-30", days: int = 28,
                  thresholds: dict = FIELD_THRESHOLDS) -> DataFrame:
-    end = dt.date.fromisoformat(as_of)
-    start = end - dt.timedelta(days=days - 1)
-    rows = vitals.filter((F.col("source") == "field") & F.col("value").isNotNull()
-                         & F.to_date("measured_at").between(F.lit(start.isoformat()).cast("date"),
-                                                            F.lit(end.isoformat()).cast("date")))
+    rows = _recent_field_samples(vitals, as_of, days)
     p = exact_percentile(rows, ["device", "metric"], "value", 0.75, "p75")
     rated = p.withColumn("rating", rating(F.col("metric"), F.col("p75"), thresholds))
     per_device = Window.partitionBy("device")

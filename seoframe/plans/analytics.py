@@ -1,7 +1,7 @@
 """Traffic and web-search jobs over a table folder.
 
-Sessions are derived from the de-duplicated events; every traffic report
-keeps Ecommerce sessions only.  Search reports read the current fact table
+Traffic reports start from one saved table of clean events that know their
+session; all but the bot flags keep Ecommerce sessions only.  Search reports read the current fact table
 (latest export per key).
 """
 
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions.urls import segment
 from ..operators import search as S, traffic as T
-from ..sources.tables import read_table
+from ..operators.event_base import BASE_COLUMNS, load_events, with_sessions
+from ..session import checkpoint_dir
+from ..sources.tables import read_table, tables_version
+from ..sources.versioned import VersionedTable
 
 PERIOD = ("2026-06-03", "2026-06-30")
 SEARCH_PERIOD = ("2026-06-01", "2026-06-28")
@@ -24,24 +27,32 @@ def clean_events(spark: SparkSession, root: str) -> DataFrame:
     return T.dedup_events(read_table(spark, root, "web_events"))
 
 
-def sessions(spark: SparkSession, root: str) -> DataFrame:
-    return T.sessionize(clean_events(spark, root))
+def event_base(spark: SparkSession, root: str) -> DataFrame:
+    """Clean events with their session, segment and bot flag, saved once for each state of the raw events."""
+    raw = read_table(spark, root, "web_events")
+    folder = f"{checkpoint_dir(spark)}/event-base/{tables_version(spark, root, ['web_events'])}"
+    table = VersionedTable(spark, folder, "event_date")
+    if not table.version:
+        load_events(table, raw)
+    saved = table.read()
+    return with_sessions(T.dedup_events(raw)) if saved is None else saved.select(*BASE_COLUMNS)
+
+
+def traffic_base_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The saved event base, without the session's end."""
+    return event_base(spark, root).drop("session_end")
 
 
 def sessions_full(spark: SparkSession, root: str) -> DataFrame:
-    return T.sessions_from_events(T.assign_sessions(clean_events(spark, root)))
+    return T.sessions_from_events(event_base(spark, root))
 
 
-def ecommerce_events(spark: SparkSession, root: str) -> DataFrame:
-    return T.ecommerce_events(clean_events(spark, root))
+def sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions_full(spark, root).select(*T.SESSION_COLUMNS)
 
 
-def sessions_and_events(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Sessions and the events of Ecommerce sessions, from one sessionization pass."""
-    sessioned = T.assign_sessions(clean_events(spark, root))
-    full = T.sessions_from_events(sessioned)
-    keys = full.filter(F.col("segment") == "Ecommerce").select("user_id", "session_start")
-    return full.select(*T.SESSION_COLUMNS), sessioned.join(keys, ["user_id", "session_start"], "left_semi")
+def ecommerce_events(spark: SparkSession, root: str) -> DataFrame:
+    return event_base(spark, root).filter(F.col("segment") == "Ecommerce")
 
 
 def segment_content(spark: SparkSession, root: str) -> DataFrame:
@@ -80,17 +91,17 @@ def bot_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def traffic_spikes(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
-    s, e = sessions_and_events(spark, root)
+    s, e = sessions(spark, root), ecommerce_events(spark, root)
     return T.traffic_spikes(s, e, k)
 
 
 def spike_profile(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
-    s, e = sessions_and_events(spark, root)
+    s, e = sessions(spark, root), ecommerce_events(spark, root)
     return T.spike_profile(s, T.traffic_spikes(s, e, k))
 
 
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
-    return T.approx_distinct_users(clean_events(spark, root))
+    return T.approx_distinct_users(event_base(spark, root))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -120,10 +131,7 @@ def baseline_comparison(spark: SparkSession, root: str, watchlist: DataFrame | N
 
 
 def search_opportunities(spark: SparkSession, root: str) -> DataFrame:
-    from .metadata import url_profile
-
-    by_page = S.search_by(search_facts(spark, root), "page_url", *SEARCH_PERIOD)
-    return S.search_opportunities(by_page, url_profile(spark, root))
+    return S.search_opportunities(S.search_by(search_facts(spark, root), "page_url", *SEARCH_PERIOD))
 
 
 def expected_ctr_model(spark: SparkSession, root: str) -> DataFrame:
@@ -136,8 +144,8 @@ def approx_top_queries(spark: SparkSession, root: str, k: int = 100) -> DataFram
 
 def daily_kpi_table(spark: SparkSession, root: str) -> DataFrame:
     """Daily dashboard rows: traffic, engagement, e-commerce and web-search totals."""
-    s, e = sessions_and_events(spark, root)
-    traffic = T.daily_traffic(s, e, *DASHBOARD_SPAN)
+    s, e = sessions(spark, root), ecommerce_events(spark, root)
+    traffic = T.every_day(T.traffic_by_day(s, e), *DASHBOARD_SPAN)
     search = (S.web_rows(search_facts(spark, root)).groupBy("day")
               .agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")))
     out = traffic.join(search, "day", "left")
@@ -203,7 +211,7 @@ GROUP BY page_url
 
 APPROX_TOP_QUERIES_SQL = _SEARCH_FACTS_SQL + """
 SELECT query, sum(clicks)::DOUBLE AS clicks_est
-FROM facts WHERE search_type = 'web' AND query IS NOT NULL
+FROM facts WHERE search_type = 'web' AND query IS NOT NULL AND clicks > 0
 GROUP BY query ORDER BY clicks_est DESC, query LIMIT 100
 """
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import markup as K, menus, vitals as V
-from ..sources.tables import read_table
+from ..operators.page_base import live_pages, load_pages
+from ..session import checkpoint_dir
+from ..sources.tables import read_table, tables_version
+from ..sources.versioned import VersionedTable
 
 
 def crawl_pages_current(spark: SparkSession, root: str) -> DataFrame:
@@ -15,15 +18,28 @@ def crawl_pages_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_pages(spark: SparkSession, root: str) -> DataFrame:
-    return K.current_pages(read_table(spark, root, "crawl_pages"))
-
-
-def page_metadata(spark: SparkSession, root: str) -> DataFrame:
-    return K.page_metadata(current_pages(spark, root))
+    """Facts of each current page, saved once for each state of the crawl."""
+    folder = f"{checkpoint_dir(spark)}/page-base/{tables_version(spark, root, ['crawl_pages'])}"
+    table = VersionedTable(spark, folder, "bucket")
+    fetches = read_table(spark, root, "crawl_pages")
+    if not table.version:
+        load_pages(table, fetches)
+    saved = table.read()
+    return K.current_pages(fetches) if saved is None else live_pages(saved)
+
+
+def page_facts_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One row per current page with its texts, issues, markup, head resources and images."""
+    types = F.array_sort(F.array_distinct(F.array_compact(F.col("entities.type"))))
+    placeholders = F.filter("images", lambda image: F.array_contains(image["flags"], "placeholder"))
+    return current_pages(spark, root).select(
+        "page_url", "fetched_at", "page_type", "title", "meta_description", F.array_sort(K.issue_codes()).alias("issues"),
+        types.alias("entity_types"), F.size("entities").alias("n_entities"), "head.n_blocking", "head.n_blocking_fonts",
+        F.size("images").alias("n_images"), F.size(placeholders).alias("n_placeholders"))
 
 
 def detect_issues(spark: SparkSession, root: str) -> DataFrame:
-    return K.detect_issues(page_metadata(spark, root))
+    return K.detect_issues(current_pages(spark, root))
 
 
 def head_resources(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ def category_rollup_report(spark: SparkSession, root: str) -> DataFrame:
 def site_health_scorecard(spark: SparkSession, root: str) -> DataFrame:
     pages = U.current_pages(spark, root)
     ents = K.extract_entities(pages)
-    return R.site_health(pages, K.detect_issues(K.page_metadata(pages)), ents,
+    return R.site_health(pages, K.detect_issues(pages), ents,
                          K.rich_result_gaps(pages, ents, read_table(spark, root, "product_reviews")),
                          K.head_resources(pages), K.image_audit(pages))
 
@@ -46,7 +46,7 @@ def audit_findings(spark: SparkSession, root: str) -> DataFrame:
     """Every audit finding as (rule, page_url), from pages, markup, speed and assets."""
     pages = U.current_pages(spark, root)
     ents = K.extract_entities(pages)
-    issues = K.detect_issues(K.page_metadata(pages)).select(F.col("issue").alias("rule"), "page_url")
+    issues = K.detect_issues(pages).select(F.col("issue").alias("rule"), "page_url")
     gaps = K.rich_result_gaps(pages, ents, read_table(spark, root, "product_reviews")).select(
         F.col("feature").alias("rule"), "page_url")
     head = K.head_resources(pages)
@@ -61,11 +61,11 @@ def audit_findings(spark: SparkSession, root: str) -> DataFrame:
     asset_rules = assets.select("page_url", F.explode(F.array_compact(F.array(
         F.when(F.col("total_bytes") > 2_000_000, F.lit("heavy_page")),
         F.when(F.col("uncached_bytes") > 0, F.lit("uncached_assets"))))).alias("rule"))
-    vit = V.field_vitals(read_table(spark, root, "vitals")).filter(F.col("rating") != "good").select(
-        F.concat(F.lit("slow_"), F.lower("metric")).alias("rule"),
-        F.concat(F.lit("device:"), F.col("device")).alias("page_url"))
+    slow = V.slow_pages(read_table(spark, root, "vitals")).select(
+        F.concat(F.lit("slow_"), F.lower("metric")).alias("rule"), "page_url")
+    values = K.schema_value_fixes(ents).select(F.col("kind").alias("rule"), "page_url")
     parts = [issues, gaps, head_rules.select("rule", "page_url"), images.select("rule", "page_url"),
-             dups, asset_rules.select("rule", "page_url"), vit]
+             dups, asset_rules.select("rule", "page_url"), slow, values]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -92,6 +92,16 @@ def tables_version(spark: SparkSession, root: str, names: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
+def first_file(spark: SparkSession, root: str, name: str) -> str:
+    """Path, length and change time of a table's first file by name; stays the same while files are added after it."""
+    fs, p = _fs(spark, table_path(spark, root, name))
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return min(found)
+
+
 def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot folder under ``base``.
 

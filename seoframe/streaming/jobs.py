@@ -1,31 +1,33 @@
 """Continuous loading of analytics events and search exports (Structured Streaming).
 
-Each job reads arriving files of one table as a file stream and merges every
-micro-batch into partitioned tables with ``foreachBatch``.  Merges are
-idempotent upserts keyed by event id (events) or fact key (search), so a
-replayed micro-batch after a restart changes nothing, and progress is kept in
-a checkpoint folder under the cluster's shared ``spark.checkpoint.dir``.
-
-Derived tables are recomputed only where a batch touched them: the event
-dates it carries (funnel counts), the user buckets it carries (sessions), the
-days those sessions start on (daily totals) and the hours of its first visits
-(spike alerts).  Late events therefore revise past days and sessions.
+Each job reads arriving files of one table as a file stream.  Every micro-batch
+is merged into a saved table that switches to its new state in one step, and
+merging the same rows again changes nothing; so a batch that was stopped halfway
+is simply merged again.  Tables of daily figures note which state of the events
+they reflect and work out only the days that changed since.
+
+A job's tables and progress lie in a folder under ``spark.checkpoint.dir`` that
+the next call on the same input finds again.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
+from ..functions.dates import utc_date
 from ..operators import search as S, traffic as T
+from ..operators.event_base import load_events, refresh_daily_traffic, refresh_days
+from ..plans.analytics import DASHBOARD_SPAN
 from ..session import checkpoint_dir
-from ..sources.tables import path_exists, table_path
+from ..sources.tables import first_file, table_path
+from ..sources.versioned import VersionedTable
 
 MAX_LATENESS_DAYS = 14
-USER_BUCKETS = 256
 FUNNEL_NAMES = ("view_item", "add_to_cart", "begin_checkout", "purchase", "remove_from_cart")
 
 
@@ -44,79 +46,61 @@ def kept_events(stream: DataFrame) -> DataFrame:
     return stream.filter(~late)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
-
-
-class EventPipeline:
-    """Tables kept up to date from the event stream, under one base folder."""
-
-    def __init__(self, spark: SparkSession, base: str, settings: Settings = DEFAULT):
-        self.spark, self.base, self.settings = spark, base.rstrip("/"), settings
-        self.events = f"{self.base}/events"
-        self.sessions = f"{self.base}/sessions"
-        self.daily = f"{self.base}/daily_kpis"
-        self.funnel = f"{self.base}/funnel_counts"
-        self.hourly = f"{self.base}/hourly_new_users"
-
-    # events -------------------------------------------------------------
-    def merge_events(self, batch: DataFrame) -> DataFrame:
-        """Upserts a batch into the clean event table; returns the batch's clean rows."""
-        clean = T.dedup_events(batch).checkpoint(eager=True)
-        T.merge_event_table(self.spark, clean, self.events)
-        return clean
-
-    # sessions -----------------------------------------------------------
-    def update_sessions(self, clean: DataFrame) -> DataFrame:
-        """Recomputes the sessions of every user bucket the batch touched; returns them."""
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
-        touched = clean.select(bucket.alias("user_bucket")).distinct()
-        events = (self.spark.read.parquet(self.events).withColumn("user_bucket", bucket)
-                  .join(F.broadcast(touched), "user_bucket", "left_semi"))
-        sessions = (T.sessions_from_events(T.assign_sessions(events, self.settings), self.settings)
-                    .withColumn("user_bucket", bucket)).checkpoint(eager=True)
-        old_days = None
-        if path_exists(self.spark, self.sessions):
-            old_days = (self.spark.read.parquet(self.sessions).join(F.broadcast(touched), "user_bucket", "left_semi")
-                        .select(F.to_date("session_start").alias("day")))
-            old_days = old_days.distinct().checkpoint(eager=True)
-        _overwrite_partitions(sessions, self.sessions, "user_bucket")
-        days = sessions.select(F.to_date("session_start").alias("day"))
-        if old_days is not None:
-            days = days.unionByName(old_days)
-        return days.unionByName(clean.select(F.col("event_date").alias("day"))).distinct()
-
-    # daily totals -------------------------------------------------------
-    def update_daily(self, days: DataFrame, start: str, end: str) -> None:
-        sessions = self.spark.read.parquet(self.sessions)
-        ecom = T.ecommerce_events(self.spark.read.parquet(self.events), sessions, self.settings)
-        month = F.date_format("day", "yyyy-MM")
-        full = T.daily_traffic(sessions, ecom, start, end).withColumn("month", month)
-        if path_exists(self.spark, self.daily):
-            # whole months are rewritten, so every month a batch touched is recomputed entirely
-            months = days.select(month.alias("month")).distinct()
-            full = full.join(F.broadcast(months), "month", "left_semi")
-        _overwrite_partitions(full, self.daily, "month")
-
-    # funnel counts ------------------------------------------------------
-    def update_funnel(self, clean: DataFrame) -> None:
-        dates = clean.select("event_date").distinct()
-        ev = (self.spark.read.parquet(self.events).join(F.broadcast(dates), "event_date", "left_semi")
-              .filter(F.col("event_name").isin(*FUNNEL_NAMES)
-                      & ~F.coalesce(F.col("page_url").contains(self.settings.blog_marker), F.lit(False))))
-        counts = ev.groupBy("event_date", "event_name").agg(F.count(F.lit(1)).alias("n"))
-        _overwrite_partitions(counts, self.funnel, "event_date")
-
-    # hourly new users and alerts ---------------------------------------
-    def update_hourly(self, clean: DataFrame) -> None:
-        hour = F.date_trunc("hour", "ts")
-        # whole days are rewritten, so every day with a new first visit is recomputed entirely
-        dates = clean.filter(F.col("event_name") == "first_visit").select("event_date").distinct()
-        ev = (self.spark.read.parquet(self.events).join(F.broadcast(dates), "event_date", "left_semi")
-              .filter(F.col("event_name") == "first_visit").withColumn("hour_start", hour))
-        per_hour = ev.groupBy("hour_start").agg(F.count_distinct("user_id").alias("new_users")) \
-            .withColumn("day", F.to_date("hour_start"))
-        _overwrite_partitions(per_hour, self.hourly, "day")
+def run_merges(stream: DataFrame, merge: Callable[[DataFrame], None], folder: str, once: bool = True):
+    """Hands each micro-batch to ``merge`` and keeps the progress under ``folder``; returns the running query.
+
+    With ``once`` it stops when all files that are there have been merged.
+    """
+    checkpoint_dir(stream.sparkSession)
+    writer = (stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
+              .option("checkpointLocation", f"{folder}/progress"))
+    query = (writer.trigger(availableNow=True) if once else writer).start()
+    if once:
+        query.awaitTermination()
+    return query
+
+
+def run_folder(spark: SparkSession, root: str, name: str, job: str) -> str:
+    """Where a job on this input keeps its tables and progress; a table that was replaced gets a new folder."""
+    known = hashlib.sha1(f"{root} {first_file(spark, root, name)}".encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{known}"
+
+
+class EventStream:
+    """The clean events that have arrived, each with its session, and daily figures taken from them."""
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> None:
+        self.folder, self.settings = folder, settings
+        self.events = VersionedTable(spark, f"{folder}/events", "event_date")
+        self.daily = VersionedTable(spark, f"{folder}/daily_traffic", "day")
+        self.funnel = VersionedTable(spark, f"{folder}/funnel_counts", "event_date")
+        self.hourly = VersionedTable(spark, f"{folder}/hourly_new_users", "day")
+
+    def update_events(self) -> None:
+        """Nothing to do beyond the merge of the events themselves."""
+
+    def update_daily(self) -> None:
+        refresh_daily_traffic(self.events, self.daily, self.settings)
+
+    def update_funnel(self) -> None:
+        in_blog = F.coalesce(F.col("page_url").contains(self.settings.blog_marker), F.lit(False))
+        refresh_days(self.events, self.funnel, lambda events: (
+            events.filter(F.col("event_name").isin(*FUNNEL_NAMES) & ~in_blog)
+            .groupBy("event_date", "event_name").agg(F.count(F.lit(1)).alias("n"))))
+
+    def update_hourly(self) -> None:
+        hour = F.timestamp_seconds(F.floor(F.unix_micros("ts") / 3_600_000_000) * 3600)
+        refresh_days(self.events, self.hourly, lambda events: (
+            events.filter(F.col("event_name") == "first_visit").groupBy(hour.alias("hour_start"))
+            .agg(F.count_distinct("user_id").alias("new_users")).withColumn("day", utc_date("hour_start"))))
+
+    def run(self, stream: DataFrame, update: Callable[[], None], once: bool = True):
+        """Merges arriving events and calls ``update``, one of the methods above, after each batch."""
+        def merge(batch: DataFrame) -> None:
+            load_events(self.events, batch, self.settings)
+            update()
+
+        return run_merges(kept_events(stream), merge, self.folder, once)
 
 
 def spike_alerts(hourly: DataFrame, min_new_users: int = 20, factor: float = 5.0) -> DataFrame:
@@ -139,81 +123,44 @@ def spike_alerts(hourly: DataFrame, min_new_users: int = 20, factor: float = 5.0
         "hour_start", F.col("new_users").cast("bigint"), "baseline", alert.alias("alert"))
 
 
-def run_event_stream(spark: SparkSession, stream: DataFrame, base: str, checkpoint: str,
-                     start: str = "2026-01-01", end: str = "2026-06-30", once: bool = True,
-                     settings: Settings = DEFAULT) -> EventPipeline:
-    """Runs the event stream into the clean event table and its derived tables."""
-    checkpoint_dir(spark)
-    pipe = EventPipeline(spark, base, settings)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        clean = pipe.merge_events(batch)
-        days = pipe.update_sessions(clean).checkpoint(eager=True)
-        pipe.update_daily(days, start, end)
-        pipe.update_funnel(clean)
-        pipe.update_hourly(clean)
-
-    writer = kept_events(stream).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    q = (writer.trigger(availableNow=True) if once else writer).start()
-    if once:
-        q.awaitTermination()
-    return pipe
-
-
-def run_search_stream(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str, once: bool = True):
-    checkpoint_dir(spark)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            S.merge_search_facts(spark, batch, path)
-
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    q = (writer.trigger(availableNow=True) if once else writer).start()
-    if once:
-        q.awaitTermination()
-    return path
-
-
-def _run_dir(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
+def run_search_stream(stream: DataFrame, folder: str, once: bool = True) -> VersionedTable:
+    """Merges arriving search exports into the fact table under ``folder``."""
+    facts = VersionedTable(stream.sparkSession, f"{folder}/facts", "day")
+    run_merges(stream, lambda batch: S.merge_search_facts(facts, batch), folder, once)
+    return facts
 
 
-def _events_pipeline(spark: SparkSession, root: str) -> EventPipeline:
-    d = _run_dir(spark, "events")
-    return run_event_stream(spark, table_stream(spark, root, "web_events"), f"{d}/tables", f"{d}/checkpoint")
+def _events(spark: SparkSession, root: str, job: str) -> EventStream:
+    """Brings one job's tables up to date with all files of the events that have arrived."""
+    events = EventStream(spark, run_folder(spark, root, "web_events", job))
+    events.run(table_stream(spark, root, "web_events"), getattr(events, f"update_{job}"))
+    return events
 
 
 def stream_event_dedup(spark: SparkSession, root: str) -> DataFrame:
-    pipe = _events_pipeline(spark, root)
-    return spark.read.parquet(pipe.events).select(*T.EVENT_COLUMNS)
+    return _events(spark, root, "events").events.read().select(*T.EVENT_COLUMNS)
 
 
 def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
-    pipe = _events_pipeline(spark, root)
-    return spark.read.parquet(pipe.sessions).select(*T.SESSION_COLUMNS)
+    events = _events(spark, root, "events").events.read()
+    return T.sessions_from_events(events).select(*T.SESSION_COLUMNS)
 
 
-def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
-    pipe = _events_pipeline(spark, root)
-    return spark.read.parquet(pipe.daily).drop("month")
+def stream_daily_kpis(spark: SparkSession, root: str, start: str = DASHBOARD_SPAN[0], end: str = DASHBOARD_SPAN[1]) -> DataFrame:
+    return T.every_day(_events(spark, root, "daily").daily.read(), start, end)
 
 
 def stream_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
-    pipe = _events_pipeline(spark, root)
-    return spark.read.parquet(pipe.funnel).select("event_date", "event_name", F.col("n").cast("bigint"))
+    return _events(spark, root, "funnel").funnel.read().select("event_date", "event_name", "n")
 
 
 def stream_spike_alerts(spark: SparkSession, root: str) -> DataFrame:
-    pipe = _events_pipeline(spark, root)
-    return spike_alerts(spark.read.parquet(pipe.hourly))
+    return spike_alerts(_events(spark, root, "hourly").hourly.read())
 
 
 def stream_search_upsert(spark: SparkSession, root: str) -> DataFrame:
-    d = _run_dir(spark, "search")
-    path = run_search_stream(spark, table_stream(spark, root, "search_stats"), f"{d}/facts", f"{d}/checkpoint")
-    return spark.read.parquet(path).select(*S.FACT_COLUMNS)
+    folder = run_folder(spark, root, "search_stats", "search")
+    return run_search_stream(table_stream(spark, root, "search_stats"), folder).read().select(*S.FACT_COLUMNS)
 
 
 # ---- reference SQL (DuckDB): the final tables equal the batch jobs over kept events ----

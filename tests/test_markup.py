@@ -25,8 +25,8 @@ PAGE = """<html><head><title> Caf&eacute; &amp; Libros </title>
 
 
 def _pages(spark):
-    return spark.createDataFrame([("https://shop.example/es/x/5-a.html", PAGE, "product")],
-                                 "page_url string, html string, page_type string")
+    pages = spark.createDataFrame([("https://shop.example/es/x/5-a.html", PAGE)], "page_url string, html string")
+    return markup.page_facts(pages).select("page_url", "facts.*")
 
 
 def test_entities(spark):
@@ -44,9 +44,9 @@ def test_entities(spark):
 
 
 def test_metadata_head_and_images(spark):
-    meta = markup.page_metadata(_pages(spark)).first()
+    meta = _pages(spark).first()
     assert (meta["title"], meta["meta_description"]) == ("Café & Libros", 'Short "desc"')
-    issues = {r["issue"] for r in markup.detect_issues(markup.page_metadata(_pages(spark))).collect()}
+    issues = {r["issue"] for r in markup.detect_issues(_pages(spark)).collect()}
     assert issues == {"title_too_short", "meta_too_short"}
     head = markup.head_resources(_pages(spark)).first()
     assert (head["n_css"], head["n_js_blocking"], head["n_blocking_fonts"], head["legacy"]) == (2, 1, 1, ["old_jquery"])

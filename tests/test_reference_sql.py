@@ -7,9 +7,13 @@ import os
 import duckdb
 import pytest
 
-from seoframe.plans import analytics, audits, metadata, reports
+from seoframe.plans import analytics, audits, demand, journeys, metadata, reports
 
 CASES = [
+    ("revenue_attribution", journeys.revenue_attribution, journeys.REVENUE_ATTRIBUTION_SQL, False),
+    ("abandoned_carts", journeys.abandoned_carts, journeys.ABANDONED_CARTS_SQL, False),
+    ("checkout_friction", journeys.checkout_friction, journeys.CHECKOUT_FRICTION_SQL, False),
+    ("competing_pages", demand.competing_pages, demand.COMPETING_PAGES_SQL, False),
     ("segment_content", analytics.segment_content, analytics.SEGMENT_CONTENT_SQL, False),
     ("search_stats_upsert", analytics.search_facts, analytics.SEARCH_STATS_UPSERT_SQL, False),
     ("search_by_page", analytics.search_by_page, analytics.SEARCH_BY_PAGE_SQL, True),

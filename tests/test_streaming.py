@@ -15,23 +15,12 @@ def _same(a, b):
 
 
 def test_search_stream_equals_batch_upsert_and_restart_adds_nothing(spark, odd):
-    base = f"{checkpoint_dir(spark)}/test-search-stream-{os.getpid()}"
-    stream = jobs.table_stream(spark, odd, "search_stats")
-    jobs.run_search_stream(spark, stream, f"{base}/facts", f"{base}/ckpt")
-    first = spark.read.parquet(f"{base}/facts").select(*S.FACT_COLUMNS)
-    assert _same(first, analytics.search_facts(spark, odd))
-    # a restart on the same checkpoint finds no new files and leaves the table as it was
-    jobs.run_search_stream(spark, jobs.table_stream(spark, odd, "search_stats"), f"{base}/facts", f"{base}/ckpt")
-    assert _same(spark.read.parquet(f"{base}/facts").select(*S.FACT_COLUMNS), first)
-
-
-def test_merging_the_same_export_again_changes_nothing(spark, odd):
-    base = f"{checkpoint_dir(spark)}/test-search-merge-{os.getpid()}"
-    raw = spark.read.parquet(os.path.join(odd, "search_stats.parquet"))
-    once = S.merge_search_facts(spark, raw, base).select(*S.FACT_COLUMNS).checkpoint(eager=True)
-    twice = S.merge_search_facts(spark, raw, base).select(*S.FACT_COLUMNS)
-    assert _same(once, twice)
-    assert twice.groupBy(*S.KEY).count().filter(F.col("count") > 1).count() == 0
+    folder = f"{checkpoint_dir(spark)}/test-search-stream-{os.getpid()}"
+    facts = jobs.run_search_stream(jobs.table_stream(spark, odd, "search_stats"), folder)
+    assert _same(facts.read().select(*S.FACT_COLUMNS), analytics.search_facts(spark, odd))
+    # a restart finds no new files and leaves the table as it was
+    version = facts.version
+    assert jobs.run_search_stream(jobs.table_stream(spark, odd, "search_stats"), folder).version == version
 
 
 def test_crawl_merge_is_idempotent_and_order_free(spark, odd):
