@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seoframe.llm.tokens import encoding, read_tokenizer, tokenizer_path
+from seoframe.llm.tokens import read_tokenizer, token_ids, tokenizer_path
 from seoframe.llm.wordarrays import text_pieces
-from seoframe.session import checkpoint_dir
+from seoframe.session import checkpoint_dir, ensure_python_workers
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -35,14 +35,14 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = 1024, end_i
     end token.  Pieces carry the CRC-32 of their ids as 32-bit little-endian
     numbers.
     """
+    ensure_python_workers(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(tokenizer_json)
         for batch in text_pieces(batches):
             rows: list[tuple[int, int, int, int, int]] = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(tokenizer_json, text), end_id).astype("<u4")
                 start, number, stop = 0, 0, len(ids) % length or length
                 while start < len(ids):
                     rows.append((i, number, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))
@@ -125,6 +125,7 @@ def packed_sequences(pieces: DataFrame, length: int = 1024, group_pieces: int =
     their own.  An empty table gives no sequences; repeated rows are packed one
     by one.
     """
+    ensure_python_workers(pieces.sparkSession)
     checkpoint_dir(pieces.sparkSession)
     saved = pieces.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
     done = saved.where(F.col("length") == length).select(

@@ -6,7 +6,9 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # How this family of tokenizers splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,3 +41,17 @@ def encoding(tokenizer_json: str) -> tiktoken.Encoding:
     ranks = {bytes(byte_of[c] for c in piece): i for piece, i in tokenizer["model"]["vocab"].items()
              if piece not in special}
     return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=1)
+def _plain_tokenizer(tokenizer_json: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer_json)
+
+
+def token_ids(tokenizer_json: str, text: str) -> np.ndarray:
+    """Ids of a text.  The fast encoder gives up on about a million white-space characters in a row; the
+    tokenizer itself then takes over, for that text alone."""
+    try:
+        return encoding(tokenizer_json).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_plain_tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
