@@ -10,9 +10,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..config import DEFAULT, Settings
 from ..functions.asof import latest_so_far
 from ..functions.dates import between_days
+from ..functions.urls import page_type, url_norm, url_path
 from .traffic import in_period
+from .vitals import FIELD_THRESHOLDS, exact_percentile, rating
 
 _DAY = 86_400_000_000
 CART_EVENTS = ("add_to_cart", "remove_from_cart", "purchase")
@@ -122,3 +125,24 @@ def checkout_friction(events: DataFrame) -> DataFrame:
         F.count("*").alias("checkouts"), F.count_if("done").alias("completed"),
         (F.count_if("done") / F.count("*")).alias("completion_rate"),
         F.count_if(~F.col("done") & F.col("later")).alias("bought_later"))
+
+
+def bounces_by_speed(sessions: DataFrame, bots: DataFrame, vitals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Whether slow landing pages lose visitors: bounce and purchase rates by device, page type and loading speed.
+
+    Speed is the rating of the page's largest-contentful-paint time for real
+    users of the device.
+    """
+    norm = lambda url: url_norm(url, settings, prefix_relative=False)
+    visits = (sessions.where("segment = 'Ecommerce' AND device IN ('desktop', 'mobile') AND landing_page IS NOT NULL")
+              .join(bots.where("is_bot"), ["user_id", "session_start"], "left_anti")
+              .withColumn("url_norm", norm("landing_page")))
+    samples = vitals.where("source = 'field' AND metric = 'LCP' AND value IS NOT NULL").select(
+        "device", norm("page_url").alias("url_norm"), "value")
+    speed = exact_percentile(samples, ["device", "url_norm"], "value", 0.75, "p75").select(
+        "device", "url_norm", rating(F.lit("LCP"), F.col("p75"), FIELD_THRESHOLDS).alias("speed"))
+    return (visits.join(speed, ["device", "url_norm"], "left")
+            .groupBy("device", page_type(url_path("landing_page"), settings).alias("page_type"),
+                     F.coalesce("speed", F.lit("unmeasured")).alias("speed"))
+            .agg(F.count("*").alias("sessions"), F.avg((~F.col("engaged")).cast("int")).alias("bounce_rate"),
+                 F.avg("duration_s").alias("avg_duration_s"), F.avg(F.col("has_purchase").cast("int")).alias("purchase_rate")))

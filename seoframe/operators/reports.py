@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
-from ..functions.ordering import global_row_number
 from ..functions.dates import utc_date
-from ..functions.urls import last_segment, url_lang, url_norm, url_path, url_type
+from ..functions.ordering import global_row_number
+from ..functions.urls import last_segment, leading_id, url_lang, url_norm, url_path, url_type
 
 
 def _norm(c, settings: Settings = DEFAULT):
@@ -89,27 +89,39 @@ def metadata_change_impact(validated: DataFrame, facts: DataFrame, publish_date:
                     z("ca").alias("clicks_after"), z("ia").alias("impressions_after"), ctr("ca", "ia").alias("ctr_after"))
 
 
+def product_categories(closure: DataFrame) -> DataFrame:
+    """The category that product pages below a path segment belong to: (lang, segment, category).
+
+    That is the menu category whose last path segment is the same without its
+    id; of several the one with the lowest id.
+    """
+    last = last_segment(url_path("url_norm"))
+    nodes = closure.filter(F.col("distance") == 0).select(
+        "lang", "url_norm", F.regexp_replace(last, "^[0-9]+-", "").alias("segment"), leading_id(url_path("url_norm")).alias("id"))
+    return nodes.groupBy("lang", "segment").agg(F.min_by("url_norm", F.struct("id", "url_norm")).alias("category"))
+
+
+def parent_segment(url):
+    """Second-to-last segment of a page's path."""
+    return F.try_element_at(F.split(url_path(url), "/"), F.lit(-2))
+
+
 def category_rollup(ecom_events: DataFrame, closure: DataFrame, lookup: DataFrame,
                     settings: Settings = DEFAULT) -> DataFrame:
     """Product views, purchases and revenue of each category's whole subtree."""
     path = url_path("page_url")
-    segs = F.split(path, "/")
     per_page = (ecom_events.filter(F.col("page_url").isNotNull())
                 .groupBy("page_url").agg(
                     F.count_if(F.col("event_name") == "view_item").alias("item_views"),
                     F.count_if(F.col("event_name") == "purchase").alias("purchases"),
                     F.sum(F.when(F.col("event_name") == "purchase", F.coalesce("revenue", F.lit(0)))).alias("revenue"))
                 .filter(url_type(path) == "product")
-                .select("*", url_lang(path, settings).alias("lang"),
-                        F.try_element_at(segs, F.lit(-2)).alias("_parent")))
+                .select("*", url_lang(path, settings).alias("lang"), parent_segment("page_url").alias("segment")))
     nodes = closure.filter(F.col("distance") == 0).select("lang", "url_norm", "depth")
-    node_seg = last_segment(url_path("url_norm"))
-    cat_keys = nodes.select("lang", "url_norm",
-                            F.regexp_replace(node_seg, "^[0-9]+-", "").alias("_parent"),
-                            F.regexp_extract(node_seg, "^([0-9]+)-", 1).try_cast("bigint").alias("_id"))
-    owner = cat_keys.groupBy("lang", "_parent").agg(F.min_by("url_norm", F.struct("_id", "url_norm")).alias("cat"))
-    page_cat = per_page.join(owner, ["lang", "_parent"]).groupBy("lang", "cat").agg(
-        F.sum("item_views").alias("item_views"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
+    page_cat = (per_page.join(product_categories(closure), ["lang", "segment"])
+                .groupBy("lang", F.col("category").alias("cat")).agg(
+                    F.sum("item_views").alias("item_views"), F.sum("purchases").alias("purchases"),
+                    F.sum("revenue").alias("revenue")))
     up = (closure.select("lang", F.col("url_norm").alias("cat"), "ancestor_url_norm")
           .join(page_cat, ["lang", "cat"])
           .groupBy("lang", F.col("ancestor_url_norm").alias("url_norm"))

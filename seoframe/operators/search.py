@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
-from ..functions.urls import is_blog, url_path, url_type
+from ..functions.dates import between_days
+from ..functions.urls import is_blog, url_norm, url_path, url_type
 from ..sources.versioned import VersionedTable
 from .heavy_hitters import heaviest
 
@@ -184,10 +185,50 @@ def search_opportunities(by_page: DataFrame) -> DataFrame:
     return ranked.select("page_url", "url_type", "clicks", "impressions", "ctr", "click_share", "flag", "rank_in_type")
 
 
+def _reported_periods(as_of: str, lag: int, days: int) -> tuple[tuple[str, str], tuple[str, str]]:
+    """The last ``days`` days that exports cover, and as many before them."""
+    end = dt.date.fromisoformat(as_of) - dt.timedelta(days=lag)
+    first = end - dt.timedelta(days=days - 1)
+    before = first - dt.timedelta(days=days), first - dt.timedelta(days=1)
+    return (first.isoformat(), end.isoformat()), (before[0].isoformat(), before[1].isoformat())
+
+
+def position_bucket():
+    """Whole positions below 20; all others share one bucket."""
+    return F.when(F.col("position") < 20, F.floor("position")).otherwise(F.lit(20)).cast("int")
+
+
+def click_change_drivers(facts: DataFrame, as_of: str = "2026-06-30", lag: int = 3, days: int = 28,
+                         settings: Settings = DEFAULT) -> DataFrame:
+    """How much of each page's change in clicks comes from demand, from ranking, and from its snippet.
+
+    Expected clicks are impressions times the usual click-through rate at their
+    position.  Demand is what more or fewer impressions alone would have changed
+    in them, ranking the rest of their change; what clicks changed beyond the
+    expected ones is owed to the snippet.
+    """
+    current, previous = _reported_periods(as_of, lag, days)
+    day = F.col("day")
+    rows = (web_rows(facts, settings).where(between_days(day, previous[0], current[1]))
+            .withColumn("now", between_days(day, *current)).withColumn("bucket", position_bucket()))
+    rates = rows.groupBy("bucket").agg(
+        F.coalesce(F.try_divide(F.sum("clicks").cast("double"), F.sum("impressions")), F.lit(0.0)).alias("rate"))
+    page = url_norm("page_url", settings, prefix_relative=False).alias("url_norm")
+    sums = [F.sum(F.when(F.col("now") == now, value)).cast("double").alias(f"{name}{int(now)}")
+            for now in (False, True) for name, value in
+            (("c", F.col("clicks")), ("i", F.col("impressions")), ("e", F.col("impressions") * F.col("rate")))]
+    # at most 21 buckets
+    pages = rows.join(F.broadcast(rates), "bucket").groupBy(page).agg(*sums).fillna(0.0)
+    demand = F.when(F.col("i0") == 0, F.col("e1")).otherwise(F.try_divide((F.col("i1") - F.col("i0")) * F.col("e0"), "i0"))
+    snippet = (F.col("c1") - F.col("e1")) - (F.col("c0") - F.col("e0"))
+    return pages.select("url_norm", F.col("c0").cast("bigint").alias("clicks_prev"), F.col("c1").cast("bigint").alias("clicks_cur"),
+                        F.round(demand, 4).alias("demand"), F.round(F.col("e1") - F.col("e0") - demand, 4).alias("ranking"),
+                        F.round(snippet, 4).alias("snippet"))
+
+
 def expected_ctr_model(facts: DataFrame, train: tuple[str, str] = ("2026-01-01", "2026-05-31"),
                        score: tuple[str, str] = ("2026-06-01", "2026-06-30")) -> DataFrame:
-    rows = facts.filter(F.col("search_type") == "web").withColumn(
-        "bucket", F.when(F.col("position") < 20, F.floor("position")).otherwise(F.lit(20)).cast("int"))
+    rows = facts.filter(F.col("search_type") == "web").withColumn("bucket", position_bucket())
     between = lambda p: F.col("day").between(F.lit(p[0]).cast("date"), F.lit(p[1]).cast("date"))
     buckets = rows.filter(between(train)).groupBy("bucket").agg(
         F.try_divide(F.sum("clicks").cast("double"), F.nullif(F.sum("impressions"), F.lit(0))).alias("bucket_ctr"))

@@ -138,6 +138,11 @@ def expected_ctr_model(spark: SparkSession, root: str) -> DataFrame:
     return S.expected_ctr_model(search_facts(spark, root))
 
 
+def click_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Why each page gained or lost search clicks: demand, ranking, or its snippet."""
+    return S.click_change_drivers(search_facts(spark, root))
+
+
 def approx_top_queries(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return S.top_queries(search_facts(spark, root), k)
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import markup as K, reports as R, search as S, vitals as V
-from ..sources.tables import read_table
+from ..functions.urls import page_type, url_path
+from ..operators import journeys as J, markup as K, repairs_by_page as P, reports as R, search as S, traffic as T, vitals as V
+from ..session import checkpoint_dir
+from ..sources.tables import read_snapshot, read_table, write_snapshot
 from . import analytics as A, audits as U, metadata as M
-from .analytics import _FACTS_CTE, _SESSIONS_SQL, _norm_sql
+from .analytics import _FACTS_CTE, _SESSIONS_SQL, _norm_sql, url_path_sql
 
 
 def landing_page_report(spark: SparkSession, root: str, start: str = "2026-06-01", end: str = "2026-06-28") -> DataFrame:
@@ -78,6 +80,39 @@ def prioritise_findings(spark: SparkSession, root: str, rules: DataFrame | None
     return R.prioritise_findings(audit_findings(spark, root), rules)
 
 
+def speed_bounce_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether slow landing pages lose visitors."""
+    sessions = A.sessions_full(spark, root)
+    return J.bounces_by_speed(sessions, T.bot_sessions(sessions), read_table(spark, root, "vitals"))
+
+
+def redirect_map(spark: SparkSession, root: str) -> DataFrame:
+    """Vanished pages that people still reach, and where each should redirect to."""
+    return P.redirects(read_table(spark, root, "crawl_pages"), A.event_base(spark, root), A.search_facts(spark, root),
+                       M.category_tree_closure(spark, root))
+
+
+def duplicate_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Titles and descriptions that several pages would share after publishing the proposals."""
+    return P.shared_texts(M.category_paged_master(spark, root), U.current_pages(spark, root))
+
+
+def structured_data_rollout(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Markup blocks to add to product and category pages.
+
+    Saves them under ``folder``, and beside them the gaps that no block closes.
+    """
+    folder = folder or f"{checkpoint_dir(spark)}/structured-data"
+    gaps = U.rich_result_gaps(spark, root).where(page_type(url_path("page_url")).isin("product", "category"))
+    blocks = P.markup_blocks(gaps, U.product_jsonld(spark, root), U.breadcrumb_jsonld(spark, root),
+                             M.category_tree_closure(spark, root))
+    write_snapshot(blocks, f"{folder}/blocks")
+    saved = read_snapshot(spark, f"{folder}/blocks")
+    closed = saved.select("page_url", F.explode("closes").alias("feature"))
+    write_snapshot(gaps.join(closed, ["page_url", "feature"], "left_anti"), f"{folder}/open_gaps")
+    return saved
+
+
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----
 
 LANDING_PAGE_REPORT_SQL = _SESSIONS_SQL + _FACTS_CTE + f"""
@@ -100,3 +135,41 @@ SELECT url_norm, coalesce(sessions, 0)::BIGINT AS sessions, coalesce(engaged_ses
        coalesce(impressions, 0)::BIGINT AS impressions
 FROM ls FULL JOIN q USING (url_norm)
 """
+
+CLICK_CHANGE_DRIVERS_SQL = "WITH x AS (SELECT 1)" + _FACTS_CTE + f"""
+, r AS (
+  SELECT {_norm_sql('page_url')} AS url_norm, clicks, impressions, day >= DATE '2026-05-31' AS now,
+         CASE WHEN position < 20 THEN floor(position)::INT ELSE 20 END AS bucket
+  FROM w WHERE day BETWEEN DATE '2026-05-03' AND DATE '2026-06-27'
+), b AS (SELECT bucket, coalesce(sum(clicks) / NULLIF(sum(impressions), 0), 0) AS rate FROM r GROUP BY bucket),
+p AS (
+  SELECT url_norm,
+         coalesce(sum(clicks) FILTER (WHERE NOT now), 0) AS c0, coalesce(sum(clicks) FILTER (WHERE now), 0) AS c1,
+         coalesce(sum(impressions) FILTER (WHERE NOT now), 0) AS i0, coalesce(sum(impressions) FILTER (WHERE now), 0) AS i1,
+         coalesce(sum(impressions * rate) FILTER (WHERE NOT now), 0) AS e0,
+         coalesce(sum(impressions * rate) FILTER (WHERE now), 0) AS e1
+  FROM r JOIN b USING (bucket) GROUP BY url_norm
+), d AS (SELECT *, CASE WHEN i0 = 0 THEN e1 ELSE (i1 - i0) * e0 / i0 END AS demand FROM p)
+SELECT url_norm, c0::BIGINT AS clicks_prev, c1::BIGINT AS clicks_cur, round(demand, 4) AS demand,
+       round(e1 - e0 - demand, 4) AS ranking, round((c1 - e1) - (c0 - e0), 4) AS snippet
+FROM d
+"""
+
+SPEED_BOUNCE_SQL = _SESSIONS_SQL + f"""
+, lcp AS (
+  SELECT device, {_norm_sql('page_url')} AS url_norm, quantile_disc(value, 0.75) AS p75
+  FROM vitals WHERE source = 'field' AND metric = 'LCP' AND value IS NOT NULL GROUP BY ALL
+), v AS (
+  SELECT s.*, {_norm_sql('landing_page')} AS url_norm, {url_path_sql('landing_page')} AS _path FROM sessions s
+  WHERE segment = 'Ecommerce' AND device IN ('desktop', 'mobile') AND landing_page IS NOT NULL
+    AND NOT coalesce(source = '(direct)' AND device = 'desktop' AND browser = 'Chrome' AND duration_s < 1 AND all_first_visit, false)
+), t AS (SELECT *, string_split(_path, '/')[-1] AS _seg FROM v)
+SELECT device, CASE WHEN regexp_matches(_path, '^(/(es|ca))?$') THEN 'home' WHEN contains(_path, '/geo/') THEN 'geo'
+                    WHEN ends_with(_path, '.html') AND regexp_matches(_seg, '^[0-9]+-') THEN 'product'
+                    WHEN regexp_matches(_seg, '^[0-9]+-') THEN 'category' ELSE 'cms' END AS page_type,
+       CASE WHEN p75 IS NULL THEN 'unmeasured' WHEN p75 <= 2500 THEN 'good' WHEN p75 > 4000 THEN 'poor'
+            ELSE 'needs_improvement' END AS speed,
+       count(*)::BIGINT AS sessions, avg((NOT engaged)::INT) AS bounce_rate, avg(duration_s) AS avg_duration_s,
+       avg(has_purchase::INT) AS purchase_rate
+FROM t LEFT JOIN lcp USING (device, url_norm) GROUP BY ALL
+"""

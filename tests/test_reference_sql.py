@@ -10,6 +10,8 @@ import pytest
 from seoframe.plans import analytics, audits, demand, journeys, metadata, reports
 
 CASES = [
+    ("click_change_drivers", analytics.click_change_drivers, reports.CLICK_CHANGE_DRIVERS_SQL, False),
+    ("speed_bounce_report", reports.speed_bounce_report, reports.SPEED_BOUNCE_SQL, False),
     ("revenue_attribution", journeys.revenue_attribution, journeys.REVENUE_ATTRIBUTION_SQL, False),
     ("abandoned_carts", journeys.abandoned_carts, journeys.ABANDONED_CARTS_SQL, False),
     ("checkout_friction", journeys.checkout_friction, journeys.CHECKOUT_FRICTION_SQL, False),
