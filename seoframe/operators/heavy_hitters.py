@@ -37,7 +37,8 @@ def heaviest(rows: DataFrame, item: str, weight: str, k: int, counters: int = 60
         for batch in batches:
             sums = batch.groupby(item)[weight].sum().astype("float64")
             totals = _shrink(totals.add(sums, fill_value=0.0), counters)
-        yield pd.DataFrame({item: totals.index, weight: totals.to_numpy()})
+        if len(totals):
+            yield pd.DataFrame({item: totals.index, weight: totals.to_numpy()})
 
     kind = rows.schema[item].dataType.simpleString()
     summary = rows.select(item, F.col(weight).cast("double").alias(weight)).where(
