@@ -70,8 +70,9 @@ def catalog_names(cms_resources: DataFrame, shop_languages: DataFrame) -> DataFr
 
 
 def lang_id_column(lang_col: str = "lang", settings: Settings = DEFAULT):
+    """Shop language id of a language code; a code without one takes the first id."""
     m = F.create_map(*[x for code, i in settings.lang_ids for x in (F.lit(code), F.lit(i))])
-    return m[F.col(lang_col)].cast("int")
+    return F.coalesce(m[F.col(lang_col)], F.lit(settings.lang_ids[0][1])).cast("int")
 
 
 def backfill_titles(master: DataFrame, names: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -11,6 +11,7 @@ page, joined back only to the rows that need it.
 from __future__ import annotations
 
 import json
+import math
 import time
 from typing import Callable, Iterator
 
@@ -47,14 +48,15 @@ def title_prompts(master: DataFrame, attempt: int = 1, settings: Settings = DEFA
             .select("url", F.lit(attempt).cast("int").alias("attempt"), prompt.alias("prompt")))
 
 
-def page_prompts(master: DataFrame, retry: bool = False, settings: Settings = DEFAULT) -> DataFrame:
-    """One JSON-reply prompt per labelled category page."""
+def page_prompts(master: DataFrame, retry: bool = False, settings: Settings = DEFAULT,
+                 url_type: str = "category") -> DataFrame:
+    """One JSON-reply prompt per labelled page of a type."""
     kw = " ".join(f"[{lang}] {v}." for lang, v in settings.keywords)
     cta = " ".join(f"[{lang}] {v}." for lang, v in settings.calls_to_action)
     retry_note = "Your previous reply was invalid: follow the format and the limits exactly. " if retry else ""
     prompt = F.concat(
         F.lit(f"Business: {settings.business_description} "),
-        F.lit("Write the SEO title and meta description of the category page \""), F.col("category_label"),
+        F.lit(f"Write the SEO title and meta description of the {url_type} page \""), F.col("category_label"),
         F.lit("\" in "), _lang_name(settings), F.lit(". "),
         F.lit(f"Keywords: {kw} Calls to action: {cta} "),
         F.lit(f"The title must have {settings.title_min}-{settings.title_max} characters and the "
@@ -63,7 +65,7 @@ def page_prompts(master: DataFrame, retry: bool = False, settings: Settings = DE
         F.lit(retry_note),
         F.lit("Reply with only a JSON object with the string keys meta_title and meta_description."),
     )
-    rows = master.filter((F.col("url_type") == "category") & (F.col("category_label") != ""))
+    rows = master.filter((F.col("url_type") == url_type) & (F.col("category_label") != ""))
     return rows.select("url", F.lit(retry).alias("retry"), prompt.alias("prompt"))
 
 
@@ -73,15 +75,21 @@ REPLY_SCHEMA = T.StructType([
 ])
 
 
-def batch_generate(prompts: DataFrame, model_fn: Callable[[str], str], partitions: int = 8,
-                   max_rate_per_s: float = 10.0) -> DataFrame:
+def calling_tasks(max_rate_per_s: float, seconds_per_call: float) -> int:
+    """Tasks that together can reach a rate, when each makes one call at a time; 8 where there is no limit."""
+    return max(1, math.ceil(max_rate_per_s * seconds_per_call)) if max_rate_per_s > 0 else 8
+
+
+def batch_generate(prompts: DataFrame, model_fn: Callable[[str], str], partitions: int | None = None,
+                   max_rate_per_s: float = 10.0, seconds_per_call: float = 1.0) -> DataFrame:
     """Send each prompt to ``model_fn``; one reply or error per prompt, never a failed job.
 
-    Prompts are spread over ``partitions`` tasks and each task waits
-    ``partitions / max_rate_per_s`` seconds between calls, so all tasks
-    together stay under ``max_rate_per_s``.  Write the result once (it is
-    not deterministic) and read it back before use.
+    Prompts are spread over as many tasks as the allowed rate needs (or over
+    ``partitions``).  Each waits ``partitions / max_rate_per_s`` seconds between
+    calls, so all together stay under ``max_rate_per_s``.  Write the result once
+    (it is not deterministic) and read it back before use.
     """
+    partitions = partitions or calling_tasks(max_rate_per_s, seconds_per_call)
     out_schema = T.StructType(prompts.schema.fields + REPLY_SCHEMA.fields)
     pause = partitions / max_rate_per_s if max_rate_per_s > 0 else 0.0
 
@@ -136,8 +144,8 @@ def parse_page_reply(texts: pd.Series) -> pd.DataFrame:
     return _parse_page(texts)
 
 
-def parse_replies(replies: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Clean recorded replies and check them against the length limits."""
+def parse_replies(replies: DataFrame, settings: Settings = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean recorded replies and check them against the length limits; ``keep`` names more columns to pass on."""
     stripped = py_strip("response")
     title_text = F.regexp_replace(F.regexp_replace(stripped, r'^"+|"+$', ""), r"^'+|'+$", "")
     ensure_python_workers(replies.sparkSession)
@@ -156,7 +164,7 @@ def parse_replies(replies: DataFrame, settings: Settings = DEFAULT) -> DataFrame
         tlen.between(settings.title_min, settings.title_max)
         & F.length(meta).between(settings.meta_min, settings.meta_max), F.lit(False)))
     return staged.select("reply_id", "page_url", "kind", "attempt",
-                         title.alias("title"), meta.alias("meta"), valid.alias("valid"))
+                         title.alias("title"), meta.alias("meta"), valid.alias("valid"), *keep)
 
 
 def first_valid_attempt(parsed: DataFrame, kind: str) -> DataFrame:
@@ -175,14 +183,9 @@ def first_valid_attempt(parsed: DataFrame, kind: str) -> DataFrame:
     ).filter(F.col("chosen").isNotNull())
 
 
-def parsed_with_time(replies: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    parsed = parse_replies(replies, settings)
-    return parsed.join(replies.select("reply_id", "requested_at"), "reply_id")
-
-
 def resolve_ai_titles(master: DataFrame, replies: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """needs_ai rows take the first valid reply (ai_generated) or become ai_failed."""
-    chosen = first_valid_attempt(parsed_with_time(replies, settings), "title")
+    chosen = first_valid_attempt(parse_replies(replies, settings, ("requested_at",)), "title")
     target = F.col("title_action") == "needs_ai"
     targets = master.filter(target).join(chosen, "url", "left")
     updated = targets.withColumns({
@@ -193,12 +196,12 @@ def resolve_ai_titles(master: DataFrame, replies: DataFrame, settings: Settings
 
 
 def resolve_ai_pages(master: DataFrame, replies: DataFrame, dry_run: bool = False,
-                     settings: Settings = DEFAULT) -> DataFrame:
-    """Labelled category pages take the first valid reply pair, else the category templates."""
+                     settings: Settings = DEFAULT, url_type: str = "category") -> DataFrame:
+    """Labelled pages of a type take the first valid reply pair, else the templates for menu labels."""
     if dry_run:
         return master.select(*MASTER_COLUMNS)
-    chosen = first_valid_attempt(parsed_with_time(replies, settings), "page")
-    target = (F.col("url_type") == "category") & (F.col("category_label") != "")
+    chosen = first_valid_attempt(parse_replies(replies, settings, ("requested_at",)), "page")
+    target = (F.col("url_type") == url_type) & (F.col("category_label") != "")
     from .repair import stage_text_rules
 
     targets = stage_text_rules(master.filter(target), settings).join(chosen, "url", "left")

@@ -129,7 +129,6 @@ def baseline_comparison(facts: DataFrame, watchlist: DataFrame, baseline_month:
         F.struct(F.lit("page_url").alias("kind"), F.col("page_url").alias("key_value")),
         F.struct(F.lit("query").alias("kind"), F.col("query").alias("key_value")),
     )).alias("k")).select("k.*", "_cur", "_base", "clicks", "impressions", "position")
-    keyed = keyed.join(watchlist.select("kind", "key_value").distinct(), ["kind", "key_value"], "left_semi")
 
     def part(flag, tag):
         return [

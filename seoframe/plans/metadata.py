@@ -159,12 +159,13 @@ def page_prompts(spark: SparkSession, root: str, retry: bool = False) -> DataFra
     return generate.page_prompts(filled_master(spark, root), retry)
 
 
-def batch_generate_replies(spark: SparkSession, root: str, model_fn=None, rate: float = 200.0) -> DataFrame:
+def batch_generate_replies(spark: SparkSession, root: str, model_fn=None, rate: float = 200.0,
+                           seconds_per_call: float = 0.04) -> DataFrame:
     """Title prompts sent to a model (a local stand-in unless one is given), again where the first answer failed."""
     master, model = repaired_master(spark, root), model_fn or generate.recorded_reply_model
-    first = _stage(generate.batch_generate(generate.title_prompts(master, 1), model, max_rate_per_s=rate))
+    first = _stage(generate.batch_generate(generate.title_prompts(master, 1), model, None, rate, seconds_per_call))
     again = generate.title_prompts(master, 2).join(generate.failed_titles(first), "url", "left_semi")
-    return first.unionByName(_stage(generate.batch_generate(again, model, max_rate_per_s=rate)))
+    return first.unionByName(_stage(generate.batch_generate(again, model, None, rate, seconds_per_call)))
 
 
 def ai_titled_master(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -201,18 +202,20 @@ def outbox(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_logs(spark: SparkSession, root: str) -> DataFrame:
-    return publish.write_logs(planned_writes(spark, root), outbox(spark, root))
+    plan = _stage(planned_writes(spark, root))
+    return publish.write_logs(plan, publish.publish_outbox(plan, read_table(spark, root, "cms_resources")))
 
 
 def recorded_write_results(spark: SparkSession, root: str, send_fn=None, live: bool = True,
-                           rate: float = 200.0) -> DataFrame:
+                           rate: float = 200.0, seconds_per_call: float = 0.04) -> DataFrame:
     """Master statuses after delivering the outbox (a sender that accepts everything unless given)."""
     cms = read_table(spark, root, "cms_resources")
     master = category_paged_master(spark, root)
     plan = publish.plan_writes(master, publish.cms_slugs(cms))
     box = _stage(publish.publish_outbox(plan, cms))
     # saved at once: every later use reads the results instead of sending again
-    results = _stage(publish.deliver_outbox(box, send_fn or publish.accept_all_sender, live=live, max_rate_per_s=rate))
+    results = _stage(publish.deliver_outbox(box, send_fn or publish.accept_all_sender, live=live, max_rate_per_s=rate,
+                                            seconds_per_call=seconds_per_call))
     return publish.apply_write_results(master, plan, box, results, live)
 
 
@@ -224,8 +227,8 @@ def metadata_refresh(spark: SparkSession, root: str, work_dir: str | None = None
     a folder named after the input files under the shared checkpoint folder), so
     changed input starts anew, and a rerun starts from the last committed snapshot, so a stopped run resumes
     where it stopped and never calls a stage twice.  Model replies are read
-    from the recorded reply table.  The success and error logs are saved beside
-    the outbox.  With ``stop_if_invalid`` the run ends with ``ValidationFailed``,
+    from the recorded reply table.  The success and error logs and
+    the rule stages' counts are saved beside the outbox.  With ``stop_if_invalid`` the run ends with ``ValidationFailed``,
     after saving the review sample, when any proposal breaks a rule.
     """
     if work_dir is None:
@@ -245,11 +248,14 @@ def metadata_refresh(spark: SparkSession, root: str, work_dir: str | None = None
     # the lookup is stored per language, so readers prune to the languages they need
     lookup = stage("lookup", lambda: category_lookup(spark, root), ["lang"])
     master = stage("master", lambda: M.build_master(read_table(spark, root, "crawl_exports"), lookup))
-    m = stage("backfilled", lambda: catalog.backfill_titles(master, catalog_names(spark, root)))
-    m = stage("repaired", lambda: repair.repair_lengths(m))
-    m = stage("ai_titled", lambda: generate.resolve_ai_titles(m, replies))
-    m = stage("filled", lambda: repair.fill_missing_metas(m))
-    m = stage("category_pages", lambda: generate.resolve_ai_pages(m, replies))
+    backfilled = stage("backfilled", lambda: catalog.backfill_titles(master, catalog_names(spark, root)))
+    repaired = stage("repaired", lambda: repair.repair_lengths(backfilled))
+    titled = stage("ai_titled", lambda: generate.resolve_ai_titles(repaired, replies))
+    filled = stage("filled", lambda: repair.fill_missing_metas(titled))
+    stage("stage_counts", lambda: repair.stage_counts([
+        ("backfill_product_titles", master, backfilled), ("repair_lengths", backfilled, repaired),
+        ("fill_missing_metas", titled, filled)]).coalesce(1))
+    m = stage("category_pages", lambda: generate.resolve_ai_pages(filled, replies))
     checked = stage("validated", lambda: validate.validate(m))
     stage("review_sample", lambda: validate.review_sample(checked).coalesce(1))
     if stop_if_invalid:
