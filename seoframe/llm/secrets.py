@@ -2,8 +2,12 @@
 
 The patterns always count.  A linear-chain conditional random field then tags
 every token as the begin, inside or outside of a secret, from its shape, its
-neighbouring words and the kind of text it stands in.  It learns from texts
-whose secrets the patterns know, and finds others that look and stand alike.
+neighbouring words and the kind of file it stands in.
+
+It learns from texts whose secrets the patterns know.  So that it finds secrets
+of other kinds, it also sees each of them written in other alphabets and with
+other words around it: what stays the same is that a secret is a long string
+without a pattern.
 """
 
 from __future__ import annotations
@@ -37,7 +41,12 @@ _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum() and b not in _
 _LENGTHS, _SHARES, _SWITCHES = (3, 6, 9, 12, 16, 20, 32), (0.001, 0.25, 0.6, 0.999), (1, 2, 4, 8)
 _SHAPES = (8, 5, 5, 8, 5)  # values of length, digit share, switches between kinds, kinds present, byte before
 _WORDS = 1024
-_TEXTS = 4
+_TEXTS = 24  # kinds of file: by digits, by the signs that programs use, and by the length of lines
+_PROGRAM_SIGNS = [*b"{}[]()=;<>\"'_/\\"]
+# Alphabets of secrets: letters and digits, capitals and digits, Base64 as used in addresses.
+_ALPHABETS = tuple(np.frombuffer(letters, np.uint8) for letters in (
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"))
 _OUT = 2  # tags: 0 begins a secret, 1 goes on with it, 2 is outside
 _WINDOW = 9
 
@@ -81,9 +90,26 @@ def _features(words: Words) -> np.ndarray:
     before = np.where(doc_first, 0, np.roll(word, 1))
     after = np.where(np.roll(doc_first, -1), 0, np.roll(word, -1))
     stop = np.append(words.text_begin[1:], len(data) - 8)
-    signs = (sums[0][stop] - sums[0][words.text_begin]) / np.maximum(stop - words.text_begin, 1)
-    text = np.repeat(np.digitize(signs, (0.002, 0.01, 0.05)), np.diff(words.first))
-    return np.stack([shape, before, after, text])
+
+    def share(seen: np.ndarray) -> np.ndarray:
+        return (seen[stop] - seen[words.text_begin]) / np.maximum(stop - words.text_begin, 1)
+
+    program, lines = (np.append(0, np.cumsum(np.isin(data, signs), dtype=np.int32)) for signs in (_PROGRAM_SIGNS, [10]))
+    file = (np.digitize(share(sums[0]), (0.002, 0.01, 0.05)) * 3 + np.digitize(share(program), (0.01, 0.05))) * 2 + (
+        share(lines) > 1 / 50)
+    return np.stack([shape, before, after, np.repeat(file, np.diff(words.first))])
+
+
+def _rewritten(words: Words, secret: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
+    """Features of the same tokens when the secret ones are written in another alphabet, among other words."""
+    data = words.data.copy()
+    draw = np.random.default_rng(len(secret))
+    for at in secret.tolist():
+        data[words.begin[at]:words.end[at]] = draw.choice(alphabet, words.end[at] - words.begin[at])
+    features = _features(words._replace(data=data))
+    beside = np.unique(np.clip(np.concatenate([secret - 1, secret, secret + 1]), 0, len(words.hashes) - 1))
+    features[1:3, beside] = features[1:3, draw.integers(0, len(words.hashes), len(beside))]
+    return features
 
 
 def _emissions(field: Field, features: np.ndarray) -> np.ndarray:
@@ -176,7 +202,11 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd = other[np.argsort(-length[other], kind="stable")[:len(other) // 400 + 10]]
         centre = np.unique(np.concatenate([secret, odd, other[::4999]])) - _WINDOW // 2
         at = np.clip(centre, 0, len(tags) - _WINDOW)[:, None] + np.arange(_WINDOW)
-        columns = [*(f[at] for f in features), tags[at]]
+        shown = np.unique(secret - _WINDOW // 2)
+        shown = np.clip(shown, 0, len(tags) - _WINDOW)[:, None] + np.arange(_WINDOW)
+        others = [_rewritten(words, secret, alphabet) for alphabet in _ALPHABETS] if len(secret) else []
+        columns = [np.concatenate([f[at], *(other[k][shown] for other in others)]) for k, f in enumerate(features)]
+        columns.append(np.concatenate([tags[at], *(tags[shown] for _ in others)]))
         yield pa.RecordBatch.from_arrays([pa.array(list(c.astype(np.int32)), pa.list_(pa.int32())) for c in columns],
                                          ["shape", "before", "after", "kind", "tags"])
 
@@ -231,19 +261,30 @@ def _model_spans(field: Field, words: Words) -> dict[int, list[tuple[int, int, s
             points, last = _code_points(words, doc), doc
         start, end = (int(points[x[at] - words.text_begin[doc]]) for x in (words.begin, words.end))
         own = spans.setdefault(doc, [])
-        if tags[at] == 1 and own and at - 1 in found and own[-1][1] <= start:
+        if tags[at] == 1 and own and tags[at - 1] != _OUT and own[-1][1] <= start:
             own[-1] = (own[-1][0], end, MODEL, own[-1][3])
         else:
             own.append((start, end, MODEL, start))
     return spans
 
 
+def _apart(spans: list[tuple[int, int, str, int]], known: list[tuple[int, int, str, int]]) -> list[tuple[int, int, str, int]]:
+    """The spans that touch none of ``known``, which are ordered by start."""
+    if not known:
+        return spans
+    starts, ends = np.array([s[:2] for s in known]).T
+    reach = np.append(0, np.maximum.accumulate(ends))
+    before = np.searchsorted(starts, [s[1] for s in spans])
+    return [s for s, i in zip(spans, before) if reach[i] <= s[0]]
+
+
 def secret_spans(docs: DataFrame, field: Field | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id and its secrets as structs of kind, start and end.
 
     Positions are code points, ``end`` exclusive, ordered by start and then
     kind.  All pattern matches are there; spans of the model follow where they
-    touch none of those.  Null and empty texts have no secrets.
+    touch none of those.  Null and empty texts have no secrets, repeated rows are
+    each answered, and an empty table gives no rows.
     """
 
     ensure_python_workers(docs.sparkSession)
@@ -255,8 +296,7 @@ def secret_spans(docs: DataFrame, field: Field | None, id_col: str = "doc_id", t
                 rows[doc] = pattern_spans(column[doc].as_py())
             if field is not None and len((words := split_words(column, _SEPARATORS, keep_case=True)).hashes):
                 for doc, spans in _model_spans(field, words).items():
-                    new = [s for s in spans if all(s[1] <= known[0] or s[0] >= known[1] for known in rows[doc])]
-                    rows[doc] = sorted([*rows[doc], *new], key=lambda s: (s[0], KINDS.index(s[2])))
+                    rows[doc] = sorted([*rows[doc], *_apart(spans, rows[doc])], key=lambda s: (s[0], KINDS.index(s[2])))
             spans = [[{"kind": kind, "start": start, "end": end} for start, end, kind, _ in row] for row in rows]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(spans, kind)], ["doc_id", "spans"])
