@@ -21,7 +21,7 @@ from ..config import DEFAULT, Settings
 from ..functions import html as H
 from ..functions.urls import leading_id, page_type, py_strip, url_path
 from ..session import ensure_python_workers
-from ..sources.tables import read_snapshot, write_snapshot
+from ..sources.versioned import VersionedTable
 
 COMMENTS = r"(?s)<!--.*?-->"
 SCRIPT_BODIES = r"(?is)(<script\b[^>]*>).*?(</script\s*>)"
@@ -38,24 +38,32 @@ def latest_fetches(crawl_pages: DataFrame) -> DataFrame:
 
 
 def merge_crawl_fetches(spark, new_fetches: DataFrame, base: str) -> DataFrame:
-    """Upsert fetches into ``base``: a de-duplicated fetch log and the current page table.
+    """Upserts fetches into the current page table under ``base`` and returns it.
 
-    A fetch is identified by (page_url, fetched_at), so merging the same
-    fetches again changes nothing, and the result does not depend on order.
-    Each merge writes new snapshots and leaves the earlier ones as they are,
-    so a stopped merge loses nothing.
+    Each page keeps its latest fetch and the times of all its fetches, by which
+    a fetch is known: merging the same ones again changes nothing, and the order
+    of merges doesn't matter.  A merge rewrites only parts with new fetches.
     """
-    stored = read_snapshot(spark, f"{base}/fetches")
-    cols = ["page_url", "fetched_at", "http_status", "content_type", "html"]
-    fetches = new_fetches.select(*cols)
-    if stored is not None:
-        fetches = fetches.unionByName(stored.select(*cols))
-    log = (fetches.groupBy("page_url", "fetched_at")
-           .agg(F.max_by(F.struct("http_status", "content_type", "html"), F.col("http_status")).alias("f"))
-           .select("page_url", "fetched_at", "f.*"))
-    write_snapshot(log, f"{base}/fetches")
-    write_snapshot(latest_fetches(read_snapshot(spark, f"{base}/fetches")), f"{base}/current")
-    return read_snapshot(spark, f"{base}/current")
+    table = VersionedTable(spark, f"{base}/pages", "bucket")
+    fetch = F.struct("fetched_at", "http_status", "content_type", "html")
+    new = new_fetches.select("page_url", fetch.alias("latest"), F.when(F.col("http_status") == 200, F.col("fetched_at")).alias("last_ok_at"),
+                             F.array("fetched_at").alias("times"), url_bucket().alias("bucket"))
+    buckets = [row.bucket for row in new.select("bucket").distinct().collect()]
+    stored = table.read(buckets)
+    rows = new if stored is None else new.unionByName(stored)
+    table.replace(rows.groupBy("bucket", "page_url").agg(
+        F.max_by("latest", F.struct("latest.fetched_at", "latest.http_status")).alias("latest"),
+        F.max("last_ok_at").alias("last_ok_at"), F.array_distinct(F.flatten(F.collect_set("times"))).alias("times")), buckets)
+    return saved_pages(table)
+
+
+def saved_pages(table: VersionedTable) -> DataFrame:
+    return table.read().select("page_url", "latest.*", "last_ok_at", F.size("times").cast("long").alias("n_fetches"))
+
+
+def url_bucket(buckets: int = 64):
+    """Part of a saved page table that a URL belongs to."""
+    return F.pmod(F.xxhash64("page_url"), F.lit(buckets)).cast("int")
 
 
 def current_pages(crawl_pages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

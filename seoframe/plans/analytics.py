@@ -14,7 +14,7 @@ from ..functions.urls import segment
 from ..operators import search as S, traffic as T
 from ..operators.event_base import BASE_COLUMNS, load_events, with_sessions
 from ..session import checkpoint_dir
-from ..sources.tables import read_table, tables_version
+from ..sources.tables import read_table, tables_version, write_snapshot
 from ..sources.versioned import VersionedTable
 
 PERIOD = ("2026-06-03", "2026-06-30")
@@ -22,11 +22,6 @@ SEARCH_PERIOD = ("2026-06-01", "2026-06-28")
 DASHBOARD_SPAN = ("2026-01-01", "2026-06-30")
 
 
-def clean_events(spark: SparkSession, root: str) -> DataFrame:
-    """One row per event id, earliest arrival kept, with its UTC event date."""
-    return T.dedup_events(read_table(spark, root, "web_events"))
-
-
 def event_base(spark: SparkSession, root: str) -> DataFrame:
     """Clean events with their session, segment and bot flag, saved once for each state of the raw events."""
     raw = read_table(spark, root, "web_events")
@@ -38,6 +33,11 @@ def event_base(spark: SparkSession, root: str) -> DataFrame:
     return with_sessions(T.dedup_events(raw)) if saved is None else saved.select(*BASE_COLUMNS)
 
 
+def clean_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event id, earliest arrival kept, with its UTC event date; saved by date."""
+    return event_base(spark, root).select(*T.EVENT_COLUMNS)
+
+
 def traffic_base_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The saved event base, without the session's end."""
     return event_base(spark, root).drop("session_end")
@@ -109,8 +109,14 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Current web-search facts: the latest export per key."""
-    return S.upsert_search_stats(read_table(spark, root, "search_stats"))
+    """Current web-search facts, the latest export per key; saved by day for each state of the exports."""
+    exports = read_table(spark, root, "search_stats")
+    folder = f"{checkpoint_dir(spark)}/search-facts/{tables_version(spark, root, ['search_stats'])}"
+    table = VersionedTable(spark, folder, "day")
+    if not table.version:
+        S.merge_search_facts(table, exports)
+    saved = table.read()
+    return S.upsert_search_stats(exports) if saved is None else saved.select(*S.FACT_COLUMNS)
 
 
 def search_by_page(spark: SparkSession, root: str, start: str = SEARCH_PERIOD[0], end: str = SEARCH_PERIOD[1]) -> DataFrame:
@@ -148,15 +154,17 @@ def approx_top_queries(spark: SparkSession, root: str, k: int = 100) -> DataFram
 
 
 def daily_kpi_table(spark: SparkSession, root: str) -> DataFrame:
-    """Daily dashboard rows: traffic, engagement, e-commerce and web-search totals."""
+    """Daily dashboard rows: traffic, engagement, e-commerce and web-search totals; written by month."""
     s, e = sessions(spark, root), ecommerce_events(spark, root)
     traffic = T.every_day(T.traffic_by_day(s, e), *DASHBOARD_SPAN)
     search = (S.web_rows(search_facts(spark, root)).groupBy("day")
               .agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")))
     out = traffic.join(search, "day", "left")
-    return out.select(*traffic.columns,
+    full = out.select(*traffic.columns,
                       F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks"),
                       F.coalesce("impressions", F.lit(0)).cast("bigint").alias("impressions"))
+    by_month = full.withColumn("month", F.date_format("day", "yyyy-MM")).coalesce(1)  # one row a day
+    return spark.read.parquet(write_snapshot(by_month, f"{checkpoint_dir(spark)}/daily-kpis", ["month"])).select(*full.columns)
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----

@@ -13,8 +13,13 @@ from ..sources.versioned import VersionedTable
 
 
 def crawl_pages_current(spark: SparkSession, root: str) -> DataFrame:
-    """Per URL: latest fetch, when it last answered 200, and its number of fetches."""
-    return K.latest_fetches(read_table(spark, root, "crawl_pages"))
+    """Per URL: latest fetch, when it last answered 200, and its number of fetches; saved for each state of the crawl."""
+    folder = f"{checkpoint_dir(spark)}/current-pages/{tables_version(spark, root, ['crawl_pages'])}"
+    saved = VersionedTable(spark, f"{folder}/pages", "bucket")
+    fetches = read_table(spark, root, "crawl_pages")
+    if not saved.version and not fetches.isEmpty():
+        return K.merge_crawl_fetches(spark, fetches, folder)
+    return K.latest_fetches(fetches) if not saved.version else K.saved_pages(saved)
 
 
 def current_pages(spark: SparkSession, root: str) -> DataFrame:

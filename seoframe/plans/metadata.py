@@ -201,11 +201,6 @@ def outbox(spark: SparkSession, root: str) -> DataFrame:
     return publish.publish_outbox(planned_writes(spark, root), read_table(spark, root, "cms_resources"))
 
 
-def write_logs(spark: SparkSession, root: str) -> DataFrame:
-    plan = _stage(planned_writes(spark, root))
-    return publish.write_logs(plan, publish.publish_outbox(plan, read_table(spark, root, "cms_resources")))
-
-
 def recorded_write_results(spark: SparkSession, root: str, send_fn=None, live: bool = True,
                            rate: float = 200.0, seconds_per_call: float = 0.04) -> DataFrame:
     """Master statuses after delivering the outbox (a sender that accepts everything unless given)."""
