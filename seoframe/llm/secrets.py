@@ -43,7 +43,7 @@ _SHAPES = (8, 5, 5, 8, 5)  # values of length, digit share, switches between kin
 _WORDS = 1024
 _TEXTS = 24  # kinds of file: by digits, by the signs that programs use, and by the length of lines
 _PROGRAM_SIGNS = [*b"{}[]()=;<>\"'_/\\"]
-# Alphabets of secrets: letters and digits, capitals and digits, Base64 as used in addresses.
+# Alphabets of secrets: letters and digits, capitals and digits, Base64 as used in addresses.  Each secret gets one.
 _ALPHABETS = tuple(np.frombuffer(letters, np.uint8) for letters in (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"))
@@ -100,11 +100,12 @@ def _features(words: Words) -> np.ndarray:
     return np.stack([shape, before, after, np.repeat(file, np.diff(words.first))])
 
 
-def _rewritten(words: Words, secret: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
+def _rewritten(words: Words, secret: np.ndarray) -> np.ndarray:
     """Features of the same tokens when the secret ones are written in another alphabet, among other words."""
     data = words.data.copy()
     draw = np.random.default_rng(len(secret))
-    for at in secret.tolist():
+    for number, at in enumerate(secret.tolist()):
+        alphabet = _ALPHABETS[number % len(_ALPHABETS)]
         data[words.begin[at]:words.end[at]] = draw.choice(alphabet, words.end[at] - words.begin[at])
     features = _features(words._replace(data=data))
     beside = np.unique(np.clip(np.concatenate([secret - 1, secret, secret + 1]), 0, len(words.hashes) - 1))
@@ -155,17 +156,21 @@ def fit_field(features: np.ndarray, tags: np.ndarray, steps: int = 150, rate: fl
     seen = [np.unique(f) for f in features]
     for step in range(1, steps + 1):
         scores, pairs = sum(w[f] for w, f in zip(weights, features)), weights[-1]
-        ahead, behind = np.zeros((length, n, 3)), np.zeros((length, n, 3))
-        ahead[0] = scores[:, 0]
+        own, step_pairs = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(pairs - pairs.max())
+        ahead, behind, both = own.copy(), np.ones_like(own), np.zeros((3, 3))  # each scaled to a sum of 1
         for t in range(1, length):
-            ahead[t] = np.logaddexp.reduce(ahead[t - 1][:, :, None] + pairs, axis=1) + scores[:, t]
-            behind[-t - 1] = np.logaddexp.reduce(pairs + (scores[:, -t] + behind[-t])[:, None, :], axis=2)
-        total = np.logaddexp.reduce(ahead[-1], axis=1)
-        slope = np.exp((ahead + behind).transpose(1, 0, 2) - total[:, None, None]) - truth
+            ahead[:, t - 1] /= ahead[:, t - 1].sum(axis=1, keepdims=True)
+            ahead[:, t] *= ahead[:, t - 1] @ step_pairs
+        for t in range(length - 2, -1, -1):
+            after = own[:, t + 1] * behind[:, t + 1]
+            behind[:, t] = after @ step_pairs.T
+            total = (ahead[:, t] * behind[:, t]).sum(axis=1, keepdims=True)
+            both += (ahead[:, t] / total).T @ after * step_pairs
+            behind[:, t] /= behind[:, t].sum(axis=1, keepdims=True)
+        chance = ahead * behind
+        slope = chance / chance.sum(axis=2, keepdims=True) - truth
         slopes = [np.stack([np.bincount(f.ravel(), slope[:, :, k].ravel(), size) for k in range(3)], axis=1)
                   for f, size in zip(features, sizes)]
-        both = sum(np.exp(ahead[t][:, :, None] + pairs + (scores[:, t + 1] + behind[t + 1])[:, None, :]
-                          - total[:, None, None]).sum(axis=0) for t in range(length - 1))
         slopes.append(both - np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:]))
         for w, g, a, b, rows in zip(weights, slopes, first, second, [*seen, np.arange(3)]):
             g = g[rows] / n + decay * w[rows]
@@ -204,9 +209,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.clip(centre, 0, len(tags) - _WINDOW)[:, None] + np.arange(_WINDOW)
         shown = np.unique(secret - _WINDOW // 2)
         shown = np.clip(shown, 0, len(tags) - _WINDOW)[:, None] + np.arange(_WINDOW)
-        others = [_rewritten(words, secret, alphabet) for alphabet in _ALPHABETS] if len(secret) else []
-        columns = [np.concatenate([f[at], *(other[k][shown] for other in others)]) for k, f in enumerate(features)]
-        columns.append(np.concatenate([tags[at], *(tags[shown] for _ in others)]))
+        anew = _rewritten(words, secret) if len(secret) else features
+        columns = [np.concatenate([f[at], a[shown]]) for f, a in zip([*features, tags], [*anew, tags])]
         yield pa.RecordBatch.from_arrays([pa.array(list(c.astype(np.int32)), pa.list_(pa.int32())) for c in columns],
                                          ["shape", "before", "after", "kind", "tags"])
 
