@@ -8,7 +8,6 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
-from tokenizers import Tokenizer
 
 # How this family of tokenizers splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +43,9 @@ def encoding(tokenizer_json: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=1)
-def _plain_tokenizer(tokenizer_json: str) -> Tokenizer:
+def _plain_tokenizer(tokenizer_json: str):
+    from tokenizers import Tokenizer  # seldom needed, and large for every task to hold
+
     return Tokenizer.from_str(tokenizer_json)
 
 

@@ -59,17 +59,18 @@ def _informative(toxic: list[np.ndarray], other: list[np.ndarray], evidence: flo
 
 
 def _matrix(sets: list[np.ndarray], buckets: np.ndarray) -> np.ndarray:
+    """Which of the words each text has, and a constant."""
     words, doc = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(words) for words in sets])
     spot = np.minimum(np.searchsorted(buckets, words), len(buckets) - 1)
     known = buckets[spot] == words
-    out = np.zeros((len(sets), len(buckets)))
+    out = np.zeros((len(sets), len(buckets) + 1))
     out[doc[known], spot[known]] = 1
+    out[:, -1] = 1
     return out
 
 
 def _fit(p: np.ndarray, u: np.ndarray, prior: float, steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, float]:
     """Minimises prior * risk(toxic as toxic) + max(0, risk(unlabelled as clean) - prior * risk(toxic as clean))."""
-    p, u = (np.hstack([x, np.ones((len(x), 1))]) for x in (p, u))
     w = np.zeros(p.shape[1])
     w[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(w), np.zeros_like(w)
@@ -113,9 +114,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 5000, m
     buckets = _informative(p, u, evidence) if p and u else np.zeros(0, np.int64)
     if not len(buckets):
         return Classifier(buckets, np.zeros(0), float(np.log(prior / (1 - prior))))
-    at_p, at_u = _matrix(p, buckets), _matrix(u, buckets)
-    parts = [part for part in (at_u[k::classifiers] for k in range(classifiers)) if len(part)]
-    fitted = [_fit(at_p, part, prior) for part in parts]
+    at_p = _matrix(p, buckets)
+    # one part's matrix at a time, as they are the largest things that the driver holds
+    fitted = [_fit(at_p, _matrix(part, buckets), prior) for part in (u[k::classifiers] for k in range(classifiers)) if part]
     return Classifier(buckets, np.mean([w for w, _ in fitted], axis=0), float(np.mean([b for _, b in fitted])))
 
 
