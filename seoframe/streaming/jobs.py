@@ -32,12 +32,12 @@ FUNNEL_NAMES = ("view_item", "add_to_cart", "begin_checkout", "purchase", "remov
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one input table as they land in ``root``."""
+    """Stream the files of one input table as they land in its folder, or beside its first file in ``root``."""
     static = spark.read.parquet(table_path(spark, root, name))
-    reader = spark.readStream.schema(static.schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(static.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{,*.parquet}}")
 
 
 def kept_events(stream: DataFrame) -> DataFrame:
