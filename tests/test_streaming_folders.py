@@ -1,8 +1,7 @@
-"""Streaming jobs read tables that are folders of files, and files that arrive in them later."""
+"""Streaming jobs read tables that are folders of files."""
 
 import pytest
 
-from seoframe.plans import analytics
 from seoframe.sources.tables import read_table
 from seoframe.streaming import jobs
 
@@ -21,3 +20,7 @@ def _same(a, b):
 
 def test_daily_kpis_of_a_folder(spark, odd, folders):
     assert _same(jobs.stream_daily_kpis(spark, folders), jobs.stream_daily_kpis(spark, odd))
+
+
+def test_clean_events_of_a_folder(spark, odd, folders):
+    assert _same(jobs.stream_event_dedup(spark, folders), jobs.stream_event_dedup(spark, odd))
