@@ -24,3 +24,7 @@ def test_daily_kpis_of_a_folder(spark, odd, folders):
 
 def test_clean_events_of_a_folder(spark, odd, folders):
     assert _same(jobs.stream_event_dedup(spark, folders), jobs.stream_event_dedup(spark, odd))
+
+
+def test_funnel_counts_of_a_folder(spark, odd, folders):
+    assert _same(jobs.stream_funnel_counts(spark, folders), jobs.stream_funnel_counts(spark, odd))
