@@ -28,3 +28,7 @@ def test_clean_events_of_a_folder(spark, odd, folders):
 
 def test_funnel_counts_of_a_folder(spark, odd, folders):
     assert _same(jobs.stream_funnel_counts(spark, folders), jobs.stream_funnel_counts(spark, odd))
+
+
+def test_search_facts_of_a_folder(spark, odd, folders):
+    assert _same(jobs.stream_search_upsert(spark, folders), jobs.stream_search_upsert(spark, odd))
