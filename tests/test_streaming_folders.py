@@ -32,3 +32,7 @@ def test_funnel_counts_of_a_folder(spark, odd, folders):
 
 def test_search_facts_of_a_folder(spark, odd, folders):
     assert _same(jobs.stream_search_upsert(spark, folders), jobs.stream_search_upsert(spark, odd))
+
+
+def test_sessions_of_a_folder(spark, odd, folders):
+    assert _same(jobs.stream_sessions(spark, folders), jobs.stream_sessions(spark, odd))
