@@ -36,3 +36,7 @@ def test_search_facts_of_a_folder(spark, odd, folders):
 
 def test_sessions_of_a_folder(spark, odd, folders):
     assert _same(jobs.stream_sessions(spark, folders), jobs.stream_sessions(spark, odd))
+
+
+def test_spike_alerts_of_a_folder(spark, odd, folders):
+    assert _same(jobs.stream_spike_alerts(spark, folders), jobs.stream_spike_alerts(spark, odd))
