@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..functions.dates import utc_date
+from ..functions.urls import segment
 from ..session import checkpoint_dir
 from ..sources.versioned import VersionedTable
 from . import traffic as T
@@ -25,12 +26,30 @@ BASE_COLUMNS = T.EVENT_COLUMNS + SESSION_OF_EVENT
 _KEY = ["user_id", "session_start"]
 
 
+def clean_with_sessions(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One row per event id with the start, end, segment and bot flag of the session that holds it.
+
+    Sessions are found from a few small columns, so that whole events are sorted
+    and shuffled only to drop their copies.
+    """
+    checkpoint_dir(raw.sparkSession)
+    about = F.struct("user_id", "ts", (F.col("event_name") == "first_visit").alias("first_visit"),
+                     segment("page_url", settings).alias("segment"), T.is_bot_client().alias("bot_client"))
+    small = T.first_copies(raw, about).select("event_id", "_id", "_no_id", "e.*").checkpoint()
+    placed = T.assign_sessions(small, settings)
+    sessions = placed.groupBy(*_KEY).agg(
+        F.max("ts").alias("session_end"), F.bool_and("first_visit").alias("all_first_visit"),
+        F.min_by(F.struct("segment", "bot_client"), F.struct("ts", "event_id")).alias("first"))
+    no_time = F.unix_micros("session_end") - F.unix_micros("session_start") < 1_000_000
+    is_bot = F.coalesce(F.col("first.bot_client") & no_time & F.col("all_first_visit"), F.lit(False))
+    found = placed.select("_id", "_no_id", *_KEY).join(
+        sessions.select(*_KEY, "session_end", "first.segment", is_bot.alias("is_bot")), _KEY).drop("user_id")
+    return T.dedup_events(raw, "_id", "_no_id").join(found, ["_id", "_no_id"]).select(*BASE_COLUMNS)
+
+
 def with_sessions(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Clean events with the start, end, segment and bot flag of the session that holds them."""
-    placed = T.assign_sessions(events.select(*T.EVENT_COLUMNS), settings)
-    sessions = T.sessions_from_events(placed, settings)
-    about = sessions.select(*_KEY, "session_end", "segment", T.is_bot_session().alias("is_bot"))
-    return placed.join(about, _KEY).select(*BASE_COLUMNS)
+    """As ``clean_with_sessions`` for events that are clean already."""
+    return clean_with_sessions(events.drop("event_date").withColumnRenamed("first_received_at", "received_at"), settings)
 
 
 def _days(rows: DataFrame, *columns: str) -> list[dt.date]:
@@ -47,6 +66,10 @@ def load_events(table: VersionedTable, raw: DataFrame, settings: Settings = DEFA
     on all events delivered so far.  Copies of an event may differ only in their
     arrival time.
     """
+    if not table.version:
+        if not raw.isEmpty():
+            table.replace(clean_with_sessions(raw, settings))
+        return
     checkpoint_dir(raw.sparkSession)
     new = T.dedup_events(raw).checkpoint()
     near = {day + dt.timedelta(days=k) for day in _days(new, "ts") for k in (-1, 0, 1)}
@@ -63,7 +86,7 @@ def load_events(table: VersionedTable, raw: DataFrame, settings: Settings = DEFA
     old = held.join(touched.select(*_KEY), _KEY, "left_semi")
     all_rows = old.select(*T.EVENT_COLUMNS).unionByName(new).withColumnRenamed("first_received_at", "received_at")
     before = old.select("event_id", F.struct(*BASE_COLUMNS[1:]).alias("before"))
-    revised = (with_sessions(T.dedup_events(all_rows.drop("event_date")), settings).join(before, "event_id", "left")
+    revised = (clean_with_sessions(all_rows.drop("event_date"), settings).join(before, "event_id", "left")
                .withColumn("changed", ~F.struct(*BASE_COLUMNS[1:]).eqNullSafe(F.col("before")))
                .drop("before").checkpoint())
     changed = _days(revised.where("changed"), "ts")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
@@ -28,15 +28,28 @@ SESSION_COLUMNS = ("user_id", "session_start", "session_end", "n_events", "n_pag
 DIMENSION_COLUMNS = ("page_url", "source", "medium", "device", "browser", "country", "city")
 
 
-def dedup_events(raw: DataFrame) -> DataFrame:
+def arrival_order():
+    """The order in which copies of an event arrived; of copies that came at once, the same is always first."""
+    tie = F.xxhash64("user_id", "ts", "event_name", "page_url", "source", "device", "browser")
+    return F.when(F.col("received_at").isNotNull(), F.struct("received_at", tie))
+
+
+def first_copies(raw: DataFrame, kept: Column) -> DataFrame:
+    """For each event id, ``kept`` (as ``e``) of the copy that arrived first.
+
+    ``_id`` and ``_no_id`` stand for the id in joins, which would lose an event without one.
+    """
+    return (raw.groupBy(F.coalesce("event_id", F.lit(0)).alias("_id"), F.col("event_id").isNull().alias("_no_id"))
+            .agg(F.min_by(kept, arrival_order()).alias("e"), F.min("received_at").alias("first_received_at"))
+            .withColumn("event_id", F.when(~F.col("_no_id"), F.col("_id"))))
+
+
+def dedup_events(raw: DataFrame, *more: str) -> DataFrame:
     """One row per event id; copies differ only in arrival time, the earliest is kept."""
-    keep = F.min_by(F.struct(*[c for c in raw.columns if c not in ("event_id", "received_at")]),
-                    F.col("received_at"))
-    return (raw.groupBy("event_id")
-            .agg(keep.alias("e"), F.min("received_at").alias("first_received_at"))
-            .select("event_id", "e.*", "first_received_at")
+    kept = F.struct(*[c for c in raw.columns if c not in ("event_id", "received_at")])
+    return (first_copies(raw, kept).select("event_id", "e.*", "first_received_at", *more)
             .withColumn("event_date", utc_date("ts"))
-            .select(*EVENT_COLUMNS))
+            .select(*EVENT_COLUMNS, *more))
 
 
 def _micros(c):
@@ -196,11 +209,14 @@ def traffic_breakdown(sessions: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def is_bot_client():
+    """How the bots arrive: directly, in Chrome on a desktop."""
+    return (F.col("source") == "(direct)") & (F.col("device") == "desktop") & (F.col("browser") == "Chrome")
+
+
 def is_bot_session():
     """The bots' signature: a direct first visit of no duration in Chrome on a desktop."""
-    sig = ((F.col("source") == "(direct)") & (F.col("device") == "desktop") & (F.col("browser") == "Chrome")
-           & (F.col("duration_s") < 1) & F.col("all_first_visit"))
-    return F.coalesce(sig, F.lit(False))
+    return F.coalesce(is_bot_client() & (F.col("duration_s") < 1) & F.col("all_first_visit"), F.lit(False))
 
 
 def bot_sessions(sessions_full: DataFrame) -> DataFrame:

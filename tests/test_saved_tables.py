@@ -134,3 +134,10 @@ def test_search_exports_merge_like_one_load(spark, odd, folder):
     for k in (1, 0, 1):
         S.merge_search_facts(table, raw.where(F.pmod(F.xxhash64("page_url", "exported_at"), F.lit(2)) == k))
     assert _same(table.read().select(*S.FACT_COLUMNS), analytics.search_facts(spark, odd))
+
+
+def test_a_part_is_not_split_over_all_tasks(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id", "id % 3 AS part").repartition(8)
+    table = VersionedTable(spark, f"{tmp_path}/table", "part")
+    table.replace(rows)
+    assert table.read().count() == 3000 and len(table.read().inputFiles()) == 3
