@@ -11,12 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..functions.dates import utc_date
-from ..functions.urls import segment
 from ..session import checkpoint_dir
 from ..sources.versioned import VersionedTable
 from . import traffic as T
@@ -24,27 +23,55 @@ from . import traffic as T
 SESSION_OF_EVENT = ("session_start", "session_end", "segment", "is_bot")
 BASE_COLUMNS = T.EVENT_COLUMNS + SESSION_OF_EVENT
 _KEY = ["user_id", "session_start"]
+EVENTS_TOGETHER = 500_000  # about as many events of a day are sorted and written by one task
+
+
+def _settle_copies(raw: DataFrame) -> DataFrame:
+    """Leaves one copy, the first to arrive, of every event whose copies differ in more than their arrival.
+
+    Copies of other events stay in.  As good deliveries hold no such events, only
+    a hash of each row is shuffled to find them, and whole rows only if there are any.
+    """
+    content = [c for c in raw.columns if c not in ("event_id", "received_at")]
+    mark = F.xxhash64(*content, *[F.col(c).isNull() for c in content])
+    mixed = (raw.groupBy("event_id").agg(F.min(mark).alias("low"), F.max(mark).alias("high"))
+             .where("event_id IS NULL OR low != high").select(F.col("event_id").alias("_mixed")).checkpoint())
+    if mixed.isEmpty():
+        return raw
+    is_mixed = F.col("event_id").eqNullSafe(F.col("_mixed"))
+    first = T.first_copies(raw.join(mixed, is_mixed, "left_semi"), F.struct(*content))
+    return raw.join(mixed, is_mixed, "left_anti").unionByName(
+        first.select("event_id", "e.*", F.col("first_received_at").alias("received_at")))
 
 
 def clean_with_sessions(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One row per event id with the start, end, segment and bot flag of the session that holds it.
 
-    Sessions are found from a few small columns, so that whole events are sorted
-    and shuffled only to drop their copies.
+    The rows of a day lie in one partition, or in a few where it has very many.
+    Sessions are found from a few small columns.  Each is then put among its
+    events, which take its values from there; so whole events are shuffled only once.
     """
     checkpoint_dir(raw.sparkSession)
-    about = F.struct("user_id", "ts", (F.col("event_name") == "first_visit").alias("first_visit"),
-                     segment("page_url", settings).alias("segment"), T.is_bot_client().alias("bot_client"))
-    small = T.first_copies(raw, about).select("event_id", "_id", "_no_id", "e.*").checkpoint()
-    placed = T.assign_sessions(small, settings)
-    sessions = placed.groupBy(*_KEY).agg(
-        F.max("ts").alias("session_end"), F.bool_and("first_visit").alias("all_first_visit"),
-        F.min_by(F.struct("segment", "bot_client"), F.struct("ts", "event_id")).alias("first"))
-    no_time = F.unix_micros("session_end") - F.unix_micros("session_start") < 1_000_000
-    is_bot = F.coalesce(F.col("first.bot_client") & no_time & F.col("all_first_visit"), F.lit(False))
-    found = placed.select("_id", "_no_id", *_KEY).join(
-        sessions.select(*_KEY, "session_end", "first.segment", is_bot.alias("is_bot")), _KEY).drop("user_id")
-    return T.dedup_events(raw, "_id", "_no_id").join(found, ["_id", "_no_id"]).select(*BASE_COLUMNS)
+    events = (_settle_copies(raw.where("received_at IS NOT NULL")).where("user_id IS NOT NULL AND ts IS NOT NULL")
+              .withColumn("event_date", utc_date("ts")))
+    busiest = events.groupBy("event_date").count().agg(F.max("count")).first()[0] or 0
+    piece = F.pmod(F.xxhash64("user_id"), F.lit(1 + busiest // EVENTS_TOGETHER))
+
+    sessions = T.session_spans(events, settings)
+    start_day, day = utc_date("session_start"), F.col("event_date")
+    starts = (sessions.withColumn("event_date", F.explode(F.sequence(start_day, utc_date("session_end"))))
+              # on later days the session goes before all events
+              .select("user_id", "event_date", F.when(day == start_day, F.col("session_start")).alias("ts"),
+                      F.struct(*SESSION_OF_EVENT).alias("_session")))
+    is_event = F.col("_session").isNull()
+    in_order = (Window.partitionBy("event_date", "_piece", "user_id")
+                .orderBy("ts", is_event, "event_id", "received_at"))
+    session = F.last("_session", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    is_copy = F.coalesce(F.lag("event_id").over(in_order) == F.col("event_id"), F.lit(False))
+    return (events.unionByName(starts, allowMissingColumns=True).withColumn("_piece", piece)
+            .repartition("event_date", "_piece")
+            .withColumns({"_of": session, "_copy": is_copy}).where(is_event & ~F.col("_copy"))
+            .withColumnRenamed("received_at", "first_received_at").select(*T.EVENT_COLUMNS, "_of.*"))
 
 
 def with_sessions(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -68,7 +95,7 @@ def load_events(table: VersionedTable, raw: DataFrame, settings: Settings = DEFA
     """
     if not table.version:
         if not raw.isEmpty():
-            table.replace(clean_with_sessions(raw, settings))
+            table.replace(clean_with_sessions(raw, settings), together=True)
         return
     checkpoint_dir(raw.sparkSession)
     new = T.dedup_events(raw).checkpoint()
@@ -76,7 +103,7 @@ def load_events(table: VersionedTable, raw: DataFrame, settings: Settings = DEFA
     stored = table.read(near)
     if stored is None:
         if near:
-            table.replace(with_sessions(new, settings))
+            table.replace(with_sessions(new, settings), together=True)
         return
 
     # sessions that a new event may reach have an event on its day or a neighbouring one

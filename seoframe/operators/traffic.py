@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..functions.dates import between_days, utc_date
-from ..functions.urls import segment
+from ..functions.urls import is_blog, segment, segment_name
 
 EVENT_COLUMNS = ("event_id", "user_id", "ts", "first_received_at", "event_date", "event_name", "page_url",
                  "source", "medium", "device", "browser", "country", "city", "item_id", "quantity", "revenue")
@@ -44,12 +44,12 @@ def first_copies(raw: DataFrame, kept: Column) -> DataFrame:
             .withColumn("event_id", F.when(~F.col("_no_id"), F.col("_id"))))
 
 
-def dedup_events(raw: DataFrame, *more: str) -> DataFrame:
+def dedup_events(raw: DataFrame) -> DataFrame:
     """One row per event id; copies differ only in arrival time, the earliest is kept."""
     kept = F.struct(*[c for c in raw.columns if c not in ("event_id", "received_at")])
-    return (first_copies(raw, kept).select("event_id", "e.*", "first_received_at", *more)
+    return (first_copies(raw, kept).select("event_id", "e.*", "first_received_at")
             .withColumn("event_date", utc_date("ts"))
-            .select(*EVENT_COLUMNS, *more))
+            .select(*EVENT_COLUMNS))
 
 
 def _micros(c):
@@ -81,9 +81,44 @@ def assign_sessions(events: DataFrame, settings: Settings = DEFAULT) -> DataFram
             .drop("_chunk", "_prev", "_local_start", "_run_start", "_entry"))
 
 
+def session_spans(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Start, end, segment and bot flag of each session; equal copies of events change nothing.
+
+    Each user's events are ordered day by day.  Of a day, only its runs of
+    activity, at most one per gap, take part in the pass that links days.
+    """
+    gap = settings.session_gap_s * 1_000_000
+    so_far = lambda w: w.rowsBetween(Window.unboundedPreceding, 0)
+    # of an event or a run, what the session takes over if it is its first
+    first = lambda c: F.max(F.when(F.col("_first"), F.col(c))).alias(c)
+    begins = lambda start, last_end, w: F.coalesce(_micros(start) - _micros(F.lag(last_end).over(w)) > gap, F.lit(True))
+
+    in_day = Window.partitionBy("user_id", "_day").orderBy("ts", "event_id")
+    runs = (events.select("user_id", "ts", "event_id", utc_date("ts").alias("_day"), is_blog("page_url", settings).alias("in_blog"),
+                          F.coalesce(is_bot_client(), F.lit(False)).alias("bot_client"),
+                          (F.col("event_name") == "first_visit").alias("first_visit"))
+            .withColumn("_first", begins("ts", "ts", in_day))
+            .withColumn("_run", F.count_if("_first").over(so_far(in_day)))
+            .groupBy("user_id", "_day", "_run").agg(
+                F.min("ts").alias("start"), F.max("ts").alias("end"), F.bool_and("first_visit").alias("first_visit"),
+                first("in_blog"), first("bot_client")))
+    of_user = Window.partitionBy("user_id").orderBy("start")
+    found = (runs.drop("_day", "_run").withColumn("_first", begins("start", "end", of_user))
+             .withColumn("_session", F.count_if("_first").over(so_far(of_user)))
+             .groupBy("user_id", "_session").agg(
+                 F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+                 F.bool_and("first_visit").alias("first_visit"), first("in_blog"), first("bot_client")))
+    no_time = _micros("session_end") - _micros("session_start") < 1_000_000
+    return found.select("user_id", "session_start", "session_end", segment_name("in_blog").alias("segment"),
+                        F.coalesce(F.col("bot_client") & no_time & F.col("first_visit"), F.lit(False)).alias("is_bot"))
+
+
 def sessions_from_events(sessioned: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Session rows, plus ``all_first_visit`` (every event is a first visit) for bot checks."""
     first = F.min_by(F.struct(*DIMENSION_COLUMNS), F.struct("ts", "event_id"))
+    # saved events know the segment of their session; many reports then need no text of the first event
+    known = [F.bool_or(F.col("segment") == "Blog").alias("in_blog")] if "segment" in sessioned.columns else []
+    of_session = segment_name("in_blog") if known else segment(F.col("f.page_url"), settings)
     agg = sessioned.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_events"),
@@ -92,7 +127,7 @@ def sessions_from_events(sessioned: DataFrame, settings: Settings = DEFAULT) ->
         F.bool_or(F.col("event_name") == "purchase").alias("has_purchase"),
         F.bool_or(F.col("event_name") == "first_visit").alias("is_new"),
         F.bool_and(F.col("event_name") == "first_visit").alias("all_first_visit"),
-        F.sum(F.when(F.col("event_name") == "purchase", F.coalesce("revenue", F.lit(0)))).alias("revenue"),
+        F.sum(F.when(F.col("event_name") == "purchase", F.coalesce("revenue", F.lit(0)))).alias("revenue"), *known,
     )
     duration = (_micros("session_end") - _micros("session_start")) / F.lit(1e6)
     return agg.select(
@@ -101,7 +136,7 @@ def sessions_from_events(sessioned: DataFrame, settings: Settings = DEFAULT) ->
         *[F.col(f"f.{c}").alias(c) for c in DIMENSION_COLUMNS[1:]],
         duration.alias("duration_s"), "has_purchase",
         ((duration > 10) | (F.col("n_page_views") >= 2) | F.col("has_purchase")).alias("engaged"),
-        "is_new", segment(F.col("f.page_url"), settings).alias("segment"), "all_first_visit",
+        "is_new", of_session.alias("segment"), "all_first_visit",
         F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue"),
     )
 
@@ -231,9 +266,11 @@ def daily_new_users(sessions: DataFrame) -> DataFrame:
     """New users per day over every day from the first to the last session day (zeros kept)."""
     ecom = sessions.filter(F.col("segment") == "Ecommerce").withColumn("day", utc_date("session_start"))
     per_day = ecom.groupBy("day").agg(F.count_distinct(F.when(F.col("is_new"), F.col("user_id"))).alias("new_users"))
-    span = ecom.agg(F.min("day").alias("a"), F.max("day").alias("b"))
-    days = span.select(F.explode(F.sequence("a", "b")).alias("day"))
-    return days.join(per_day, "day", "left").select("day", F.coalesce("new_users", F.lit(0)).alias("new_users"))
+    # one row holds all days, so that sessions are read once
+    known = per_day.agg(F.map_from_entries(F.collect_list(F.struct("day", "new_users"))).alias("known"),
+                        F.sequence(F.min("day"), F.max("day")).alias("days"))
+    return known.select("known", F.explode("days").alias("day")).select(
+        "day", F.coalesce(F.try_element_at("known", "day"), F.lit(0)).alias("new_users"))
 
 
 def traffic_spikes(sessions: DataFrame, ecom_events: DataFrame, k: float = 3.0) -> DataFrame:
