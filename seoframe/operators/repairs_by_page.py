@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
 from ..functions.urls import leading_id, page_type, url_lang, url_norm, url_path
+from ..session import scratch_path
+from ..sources.tables import write_snapshot
 from .reports import parent_segment, product_categories
 
 GONE = (404, 410)
@@ -64,11 +66,16 @@ def redirects(fetches: DataFrame, events: DataFrame, facts: DataFrame, closure:
     gone = (fetches.groupBy(_norm("page_url", settings).alias("url_norm")).agg(F.max(state).alias("s"))
             .where(~F.col("s.alive")).select("url_norm"))
     listed = gone.where((page_type(page, settings) != "home") & ~F.col("url_norm").contains(settings.blog_marker))
-    visits = (events.where("page_url IS NOT NULL")
-              .select(_norm("page_url", settings).alias("url_norm"), "user_id", "session_start").distinct()
+    # addresses are brought into their normal form once each, not once per event; the few that lead to vanished
+    # pages are saved, so that their size is known and events need no shuffle to find them
+    addresses = (events.where("page_url IS NOT NULL").select("page_url").distinct()
+                 .withColumn("url_norm", _norm("page_url", settings)).join(listed, "url_norm", "left_semi"))
+    spark = events.sparkSession
+    asked = spark.read.parquet(write_snapshot(addresses, scratch_path(spark, "vanished-addresses")))
+    visits = (events.join(asked, "page_url").select("url_norm", "user_id", "session_start").distinct()
               .groupBy("url_norm").agg(F.count("*").alias("sessions")))
-    shown = facts.where("search_type = 'web'").groupBy(_norm("page_url", settings).alias("url_norm")).agg(
-        F.sum("impressions").alias("impressions"))
+    shown = (facts.where("search_type = 'web'").groupBy("page_url").agg(F.sum("impressions").alias("impressions"))
+             .groupBy(_norm("page_url", settings).alias("url_norm")).agg(F.sum("impressions").alias("impressions")))
     reached = (listed.join(visits, "url_norm", "left").join(shown, "url_norm", "left").fillna(0)
                .where("sessions > 0 OR impressions > 0")
                .select("*", url_lang(page, settings).alias("lang"), page_type(page, settings).alias("type"),
