@@ -3,7 +3,7 @@
 import time
 from statistics import median
 
-from seoframe.operators import generate
+from seoframe.operators import generate, publish
 
 CALL, GAP = 0.15, 0.2
 
@@ -23,3 +23,14 @@ def test_model_calls_begin_at_the_allowed_rate(spark):
     prompts = spark.range(10).selectExpr("cast(id as string) url", "1 attempt", "'p' prompt")
     rows = generate.batch_generate(prompts, model, partitions=1, max_rate_per_s=1 / GAP).collect()
     _assert_paced(float(r["response"]) for r in rows)
+
+
+def test_documents_are_sent_at_the_allowed_rate(spark):
+    def send(resource, resource_id, xml):
+        began = time.monotonic()
+        time.sleep(CALL)
+        return 500, str(began)  # a refusal, as its body is kept
+
+    outbox = spark.range(10).selectExpr("'products' resource", "id resource_id", "true ok", "'<a/>' xml")
+    rows = publish.deliver_outbox(outbox, send, live=True, partitions=1, max_rate_per_s=1 / GAP).collect()
+    _assert_paced(float(r["reply"].rsplit(" ", 1)[1]) for r in rows)
